@@ -153,7 +153,11 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
         F.sum("edad_anios").alias("age_sum"),
         F.grouping_id().alias("gid"),
     )
-    named = grouped.withColumn("report", _report_name(F.col("gid")))
+    # The grouped table holds a few rows per report.  Every report below is cut from
+    # it; caching it makes all of them share one scan of the clean table instead of
+    # each re-reading and re-cleaning the input (the per-report filters would otherwise
+    # be pushed below the aggregate, giving one scan per report).
+    named = grouped.withColumn("report", _report_name(F.col("gid"))).cache()
 
     def group_rows(report: str, key: Column, key_2: Column | None = None) -> DataFrame:
         return named.filter(F.col("report") == report).select(
