@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch import schemas
@@ -140,82 +140,66 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
 
     Reports: ``total`` and ``mean_age`` (no groups), the top-``n`` ``cases_by_dept``,
     ``cases_by_sex``, ``cases_by_status``, ``cases_by_contagion`` and ``cases_by_month``
-    (group_1 the year, group_2 the month).  All of them come from one scan and one
-    grouping-sets aggregate, so the clean table is read and cleaned once, and only the
-    pre-aggregated groups are shuffled.  ``total`` and ``mean_age`` come from a global
-    aggregate over the tiny grouped result, so an empty table still gives 0 and null.
+    (group_1 the year, group_2 the month, as text).  Values are doubles.
+
+    The plan is a single pipeline over one scan of the clean table:
+
+    * one grouping-sets aggregate computes every report's groups at once, partially
+      before the shuffle, so only pre-aggregated groups cross the network;
+    * a seed row of weight 0 guarantees the overall group exists, so an empty table
+      still reports a total of 0 and a null mean;
+    * a row number per report, over the aggregated groups only (one row per distinct
+      department name, never per case), applies the top-``n`` department cut;
+    * a generator turns each kept group into its output rows.
     """
-    monthly = with_report_month(clean).select(*_SUITE_COLUMNS, "edad_anios")
-    grouped = monthly.groupingSets(
-        [list(g) for g in _SUITE_GROUPS.values()], *_SUITE_COLUMNS
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("edad_anios").alias("age_sum"),
-        F.grouping_id().alias("gid"),
+    spark = clean.sparkSession
+    monthly = with_report_month(clean).select(*_SUITE_COLUMNS, "edad_anios", F.lit(1).alias("weight"))
+    seed = spark.range(0, 1, 1, 1).select(
+        *[F.lit(None).cast(monthly.schema[c].dataType).alias(c) for c in _SUITE_COLUMNS],
+        F.lit(None).cast("double").alias("edad_anios"),
+        F.lit(0).alias("weight"),
     )
-    # The grouped table holds a few rows per report.  Every report below is cut from
-    # it; caching it makes all of them share one scan of the clean table instead of
-    # each re-reading and re-cleaning the input (the per-report filters would otherwise
-    # be pushed below the aggregate, giving one scan per report).
-    named = grouped.withColumn("report", _report_name(F.col("gid"))).cache()
-
-    def group_rows(report: str, key: Column, key_2: Column | None = None) -> DataFrame:
-        return named.filter(F.col("report") == report).select(
-            F.lit(report).alias("report"),
-            key.cast("string").alias("group_1"),
-            (key_2.cast("string") if key_2 is not None else F.lit(None).cast("string")).alias("group_2"),
-            F.col("n").cast("double").alias("value"),
-        )
-
-    depts = (
-        named.filter(F.col("report") == "cases_by_dept")
-        .select(F.col("departamento"), F.col("n").alias("count"))
-        .transform(lambda d: top_groups(d, ["departamento"], n))
-        .select(
-            F.lit("cases_by_dept").alias("report"),
-            F.col("departamento").alias("group_1"),
-            F.lit(None).cast("string").alias("group_2"),
-            F.col("count").cast("double").alias("value"),
+    grouped = (
+        monthly.unionByName(seed)
+        .groupingSets([list(g) for g in _SUITE_GROUPS.values()], *_SUITE_COLUMNS)
+        .agg(
+            F.sum("weight").alias("n"),
+            F.sum("edad_anios").alias("age_sum"),
+            F.grouping_id().alias("gid"),
         )
     )
-    overall = named.filter(F.col("report") == "overall").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        (F.sum("age_sum") / F.sum("n")).alias("mean"),
+    gid = F.col("gid")
+    overall, depts, months = (
+        _grouping_id(_SUITE_GROUPS[r]) for r in ("overall", "cases_by_dept", "cases_by_month")
+    )
+    kept = grouped.filter((F.col("n") > 0) | (gid == overall))
+    rank = F.row_number().over(
+        Window.partitionBy("gid").orderBy(F.col("n").desc(), F.col("departamento").asc_nulls_last())
     )
-    scalars = overall.select(
-        F.inline(
-            F.array(
-                F.struct(
-                    F.lit("total").alias("report"),
-                    F.lit(None).cast("string").alias("group_1"),
-                    F.lit(None).cast("string").alias("group_2"),
-                    F.col("n").cast("double").alias("value"),
-                ),
-                F.struct(
-                    F.lit("mean_age").alias("report"),
-                    F.lit(None).cast("string").alias("group_1"),
-                    F.lit(None).cast("string").alias("group_2"),
-                    F.col("mean").cast("double").alias("value"),
-                ),
-            )
+    ranked = kept.withColumn("rank", rank).filter((gid != depts) | (F.col("rank") <= n))
+
+    def stacked(report: Column, group_1: Column, group_2: Column, value: Column) -> Column:
+        return F.struct(
+            report.alias("report"),
+            group_1.cast("string").alias("group_1"),
+            group_2.cast("string").alias("group_2"),
+            value.cast("double").alias("value"),
         )
+
+    no_group = F.lit(None).cast("string")
+    group_1 = F.coalesce(
+        *[F.col(c).cast("string") for c in ("departamento", "sexo", "recuperado", "tipo_contagio", "anio")]
     )
-    parts = [
-        scalars,
-        depts,
-        group_rows("cases_by_sex", F.col("sexo")),
-        group_rows("cases_by_status", F.col("recuperado")),
-        group_rows("cases_by_contagion", F.col("tipo_contagio")),
-        group_rows("cases_by_month", F.col("anio"), F.col("mes")),
-    ]
-    return reduce_union(parts)
-
-
-def reduce_union(parts: Sequence[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    group_2 = F.when(gid == months, F.col("mes").cast("string"))
+    mean = F.when(F.col("n") > 0, F.col("age_sum") / F.col("n"))
+    rows = F.when(
+        gid == overall,
+        F.array(
+            stacked(F.lit("total"), no_group, no_group, F.col("n")),
+            stacked(F.lit("mean_age"), no_group, no_group, mean),
+        ),
+    ).otherwise(F.array(stacked(_report_name(gid), group_1, group_2, F.col("n"))))
+    return ranked.select(F.inline(rows))
 
 
 def report_from_suite(suite: DataFrame, report: str) -> DataFrame:
