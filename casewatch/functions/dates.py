@@ -30,7 +30,8 @@ def parse_case_date(col: ColumnOrName) -> Column:
     dropped and no time zone applies.
     """
     prefix = F.regexp_extract(as_column(col), CASE_DATETIME_PREFIX, 1)
-    return F.try_to_date(prefix, CASE_DATETIME_PATTERN)
+    # Text without the prefix never reaches the parser, whose failures are costly.
+    return F.when(prefix != "", F.try_to_date(prefix, CASE_DATETIME_PATTERN))
 
 
 def parse_event_time(col: ColumnOrName) -> Column:
