@@ -6,8 +6,11 @@ broker stream, an archived topic read as files, or a batch table of records.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casewatch import schemas
 from casewatch.functions.payloads import case_payload, parse_case_json
@@ -21,15 +24,25 @@ def payload_text(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
-def decode_cases(records: DataFrame) -> DataFrame:
+def decode_cases(records: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """Topic records (or payload text) -> one flat row per record with the 19 fields.
 
     No record is dropped: a payload that is not a case object gives a row of nulls, and a
     redelivered payload gives a repeated row.  Values are kept as sent.
+
+    ``fields`` keeps only some of the message fields (in message order).  Parsing JSON is
+    the main cost of a message stream, and a query that needs a few fields then parses
+    only those, even where the optimizer would keep the whole parsed struct.
     """
+    schema = schemas.MESSAGE_SCHEMA
+    if fields is not None:
+        unknown = set(fields) - set(schema.fieldNames())
+        if unknown:
+            raise ValueError(f"not message fields: {sorted(unknown)}")
+        schema = T.StructType([f for f in schema.fields if f.name in set(fields)])
     text = records if dict(records.dtypes).get("value") == "string" else payload_text(records)
-    return text.select(parse_case_json(F.col("value")).alias("case")).select(
-        *[F.col("case").getField(f.name).alias(f.name) for f in schemas.MESSAGE_SCHEMA.fields]
+    return text.select(parse_case_json(F.col("value"), schema).alias("case")).select(
+        *[F.col("case").getField(f.name).alias(f.name) for f in schema.fields]
     )
 
 

@@ -61,7 +61,7 @@ def severity_windows(records: DataFrame, time_col: str = "event_time", delay: st
     """Topic records -> counts per raw severity in 5-minute windows sliding every minute,
     with a ``delay`` watermark on ``time_col`` (``event_time``: the message's report
     time; ``processing_timestamp``: when its micro-batch ran)."""
-    decoded = with_processing_time(with_event_time(decode_cases(records)))
+    decoded = with_processing_time(with_event_time(decode_cases(records, ("fecha_reporte_web", "estado"))))
     return sliding_severity_counts(with_lateness(decoded, time_col, delay), time_col)
 
 
