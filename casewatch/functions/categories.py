@@ -2,7 +2,9 @@
 
 The raw value is upper-cased and compared exactly with the listed forms: no trimming and
 no accent folding, so ``' Leve'`` and ``'casa '`` are not recognised.  Anything unlisted,
-null included, takes the default, so the result is never null.
+null included, takes the default, so the result is never null.  Each function uses the
+published lists unless ``values`` and ``default`` say otherwise, so a caller can also
+recognise forms such as ``UCI`` or ``Comunitaria``.
 """
 
 from __future__ import annotations
@@ -31,26 +33,46 @@ def map_category(col: ColumnOrName, values: Mapping[str, str], default: str) ->
     return expr.otherwise(F.lit(default))
 
 
-def normalize_sex(col: ColumnOrName = "sexo") -> Column:
+def normalize_sex(
+    col: ColumnOrName = "sexo",
+    values: Mapping[str, str] = schemas.SEX_VALUES,
+    default: str = schemas.SEX_DEFAULT,
+) -> Column:
     """F, M or Desconocido."""
-    return map_category(col, schemas.SEX_VALUES, schemas.SEX_DEFAULT)
+    return map_category(col, values, default)
 
 
-def normalize_severity(col: ColumnOrName = "estado") -> Column:
+def normalize_severity(
+    col: ColumnOrName = "estado",
+    values: Mapping[str, str] = schemas.SEVERITY_VALUES,
+    default: str = schemas.SEVERITY_DEFAULT,
+) -> Column:
     """Leve, Moderado, Grave, Fallecido or N/A."""
-    return map_category(col, schemas.SEVERITY_VALUES, schemas.SEVERITY_DEFAULT)
+    return map_category(col, values, default)
 
 
-def normalize_outcome(col: ColumnOrName = "recuperado") -> Column:
+def normalize_outcome(
+    col: ColumnOrName = "recuperado",
+    values: Mapping[str, str] = schemas.OUTCOME_VALUES,
+    default: str = schemas.OUTCOME_DEFAULT,
+) -> Column:
     """Activo, Fallecido, Recuperado or N/A."""
-    return map_category(col, schemas.OUTCOME_VALUES, schemas.OUTCOME_DEFAULT)
+    return map_category(col, values, default)
 
 
-def normalize_contagion(col: ColumnOrName = "tipo_contagio") -> Column:
+def normalize_contagion(
+    col: ColumnOrName = "tipo_contagio",
+    values: Mapping[str, str] = schemas.CONTAGION_VALUES,
+    default: str = schemas.CONTAGION_DEFAULT,
+) -> Column:
     """Relacionado, Importado, En Estudio or Desconocido."""
-    return map_category(col, schemas.CONTAGION_VALUES, schemas.CONTAGION_DEFAULT)
+    return map_category(col, values, default)
 
 
-def normalize_location(col: ColumnOrName = "ubicacion") -> Column:
+def normalize_location(
+    col: ColumnOrName = "ubicacion",
+    values: Mapping[str, str] = schemas.LOCATION_VALUES,
+    default: str = schemas.LOCATION_DEFAULT,
+) -> Column:
     """Casa, Hospital, UCI, Fallecido or N/A."""
-    return map_category(col, schemas.LOCATION_VALUES, schemas.LOCATION_DEFAULT)
+    return map_category(col, values, default)

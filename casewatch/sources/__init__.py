@@ -9,6 +9,7 @@ from casewatch.sources.case_files import (
 )
 from casewatch.sources.topic import (
     case_messages,
+    publish_case_stream,
     publish_cases,
     read_case_topic,
     read_published,
@@ -18,6 +19,7 @@ from casewatch.sources.topic import (
 
 __all__ = [
     "case_messages",
+    "publish_case_stream",
     "publish_cases",
     "read_case_table",
     "read_case_topic",

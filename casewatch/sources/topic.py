@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from casewatch import schemas
 from casewatch.operators.messages import encode_cases, topic_records
@@ -107,6 +108,37 @@ def publish_cases(
         raise ValueError("publish_cases needs brokers or archive_dir")
 
 
+def publish_case_stream(
+    cases: DataFrame,
+    checkpoint: str,
+    topic: str = schemas.CASE_TOPIC,
+    brokers: str | None = None,
+    archive_dir: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Publish a stream of case rows, one keyless JSON message per row.
+
+    The query's checkpoint records which input was published, so a restart neither
+    skips nor repeats a micro-batch's rows (the Kafka sink itself is at-least-once; the
+    archive file sink is exactly-once).
+    """
+    records = case_messages(cases)
+    if brokers:
+        writer = (
+            records.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", brokers)
+            .option("topic", topic)
+        )
+    elif archive_dir:
+        writer = records.withColumn("topic", F.lit(topic)).writeStream.format("parquet").option("path", archive_dir)
+    else:
+        raise ValueError("publish_case_stream needs brokers or archive_dir")
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def read_published(spark: SparkSession, archive_dir: str, topic: str = schemas.CASE_TOPIC) -> DataFrame:
     """Read back the records :func:`publish_cases` appended to an archive."""
     return spark.read.parquet(archive_dir).filter(F.col("topic") == topic).select("key", "value")

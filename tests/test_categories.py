@@ -36,3 +36,12 @@ def test_mapping_is_never_null_and_stays_in_codegen(spark):
     assert [r.s for r in out.collect()] == ["Desconocido", "Desconocido"]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_lists_can_be_extended(spark):
+    from casewatch import schemas
+
+    df = spark.createDataFrame([("UCI",), ("Hospital UCI",), ("casa",)], "s string")
+    values = dict(schemas.LOCATION_VALUES, UCI="UCI")
+    got = [r.out for r in df.select(normalize_location("s", values).alias("out")).collect()]
+    assert got == ["UCI", "UCI", "Casa"]

@@ -58,3 +58,31 @@ def test_published_records_are_keyless(spark):
     assert records.dtypes == [("key", "binary"), ("value", "binary")]
     row = records.first()
     assert row.key is None and json.loads(bytes(row.value))["id_de_caso"] == "1"
+
+
+def test_topic_subscription_options():
+    from casewatch.sources import topic_reader_options
+
+    assert topic_reader_options("h:9092", "casos-nuevos") == {
+        "kafka.bootstrap.servers": "h:9092",
+        "subscribe": "casos-nuevos",
+        "startingOffsets": "latest",
+    }
+    assert topic_reader_options("h:9092", "t", "earliest", fail_on_data_loss=False)["failOnDataLoss"] == "false"
+
+
+def test_publish_a_stream_of_cases(spark, scratch):
+    import os
+
+    from casewatch.sources import publish_case_stream, read_published
+    from casewatch.streaming import await_drained
+
+    rows = [case(id_de_caso=str(i), departamento_nom=f"D{i}") for i in range(5)]
+    source = os.path.join(scratch, "cases")
+    raw_cases(spark, rows).write.parquet(source)
+    stream = spark.readStream.schema(schemas.RAW_CASE_SCHEMA).parquet(source)
+    archive, checkpoint = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    await_drained(publish_case_stream(stream, checkpoint, archive_dir=archive, available_now=True))
+    await_drained(publish_case_stream(stream, checkpoint, archive_dir=archive, available_now=True))
+    back = decode_cases(read_published(spark, archive)).collect()
+    assert sorted(r.id_de_caso for r in back) == ["0", "1", "2", "3", "4"]
