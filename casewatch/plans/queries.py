@@ -289,7 +289,7 @@ def write_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.latest_updates(spark, f"{run}/updates", ["departamento_nom"])
 
 
-def _window_updates(spark: SparkSession, tables_dir: str, result: DataFrame, name: str, ordered: bool) -> DataFrame:
+def _window_updates(spark: SparkSession, result: DataFrame, name: str, ordered: bool) -> DataFrame:
     run = run_dir(spark, name)
     query = sinks.write_updates(
         result,
@@ -310,17 +310,17 @@ WINDOW_FIELDS = ("fecha_reporte_web", "estado")
 def sliding_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw severity, 5-minute event-time windows sliding every minute; none late."""
     events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), WINDOW_FIELDS))
-    return _window_updates(spark, tables_dir, counts.sliding_severity_counts(events), "sliding-severity", False)
+    return _window_updates(spark, counts.sliding_severity_counts(events), "sliding-severity", False)
 
 
 def tumbling_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw severity, back-to-back 5-minute event-time windows."""
     events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), WINDOW_FIELDS))
-    return _window_updates(spark, tables_dir, counts.tumbling_severity_counts(events), "tumbling-severity", False)
+    return _window_updates(spark, counts.tumbling_severity_counts(events), "tumbling-severity", False)
 
 
 def order_window_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding severity counts emitted in update output, each micro-batch sorted."""
     events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), WINDOW_FIELDS))
-    latest = _window_updates(spark, tables_dir, counts.sliding_severity_counts(events), "ordered-severity", True)
+    latest = _window_updates(spark, counts.sliding_severity_counts(events), "ordered-severity", True)
     return latest.orderBy(F.col("window_start").asc(), F.col("estado").asc_nulls_first())

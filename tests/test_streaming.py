@@ -117,3 +117,12 @@ def test_severity_job_emits_sorted_updates(spark, scratch):
     latest = latest_updates(spark, updates, ["window_start", "estado"])
     assert latest.agg(F.sum("count")).first()[0] == 15
     assert spark.read.parquet(updates).select("batch_id").distinct().count() == 2
+
+
+def test_console_sinks_run(spark, scratch):
+    arrivals = os.path.join(scratch, "in")
+    append_file(records_frame(spark, [payload("A"), payload("B", "Grave")]), arrivals)
+    await_drained(start_department_counts(read_topic_archive(spark, arrivals), os.path.join(scratch, "c1"),
+                                          available_now=True))
+    await_drained(start_severity_windows(read_topic_archive(spark, arrivals), os.path.join(scratch, "c2"),
+                                         available_now=True))
