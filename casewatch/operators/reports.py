@@ -105,9 +105,31 @@ def cases_by_month(clean: DataFrame) -> DataFrame:
     return order_by_month(count_by(with_report_month(clean), ["anio", "mes"]))
 
 
+# Ages in years, months and days are all whole multiples of 1/4380 of a year
+# (4380 = 12 * 365), so every ``edad_anios`` is a whole number of these units.
+AGE_UNITS_PER_YEAR = schemas.MONTHS_PER_YEAR * schemas.DAYS_PER_YEAR
+
+
+def age_units(age_in_years: Column) -> Column:
+    """An age in years as a whole number of 1/4380-year units (exact for clean ages)."""
+    return F.rint(age_in_years * AGE_UNITS_PER_YEAR).cast("long")
+
+
+def mean_from_units(unit_sum: Column, count: Column) -> Column:
+    """The mean age from an exact sum of age units and a row count; null for no rows."""
+    return unit_sum.cast("double") / (count.cast("double") * AGE_UNITS_PER_YEAR)
+
+
 def mean_age(clean: DataFrame) -> DataFrame:
-    """One row: the mean of ``edad_anios``, not rounded; null for an empty table."""
-    return clean.agg(F.avg("edad_anios").alias("mean_age"))
+    """One row: the mean of ``edad_anios``, not rounded; null for an empty table.
+
+    The ages are summed as whole 1/4380-year units, which is exact, and divided once.
+    A sum of doubles would depend on how the rows happen to be split into tasks; this
+    mean is the same on any cluster and for any partitioning.
+    """
+    return clean.agg(
+        mean_from_units(F.sum(age_units(F.col("edad_anios"))), F.count("edad_anios")).alias("mean_age")
+    )
 
 
 # The grouping sets of the stacked suite: report name -> its group columns.
@@ -164,7 +186,7 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
         .groupingSets([list(g) for g in _SUITE_GROUPS.values()], *_SUITE_COLUMNS)
         .agg(
             F.sum("weight").alias("n"),
-            F.sum("edad_anios").alias("age_sum"),
+            F.sum(age_units(F.col("edad_anios"))).alias("age_units"),
             F.grouping_id().alias("gid"),
         )
     )
@@ -191,7 +213,7 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
         *[F.col(c).cast("string") for c in ("departamento", "sexo", "recuperado", "tipo_contagio", "anio")]
     )
     group_2 = F.when(gid == months, F.col("mes").cast("string"))
-    mean = F.when(F.col("n") > 0, F.col("age_sum") / F.col("n"))
+    mean = F.when(F.col("n") > 0, mean_from_units(F.col("age_units"), F.col("n")))
     rows = F.when(
         gid == overall,
         F.array(

@@ -32,7 +32,7 @@ clean AS (
 )
 SELECT 'total' AS report, NULL::VARCHAR AS group_1, NULL::VARCHAR AS group_2, count(*)::DOUBLE AS value FROM clean
 UNION ALL
-SELECT 'mean_age', NULL, NULL, avg(edad_anios)::DOUBLE FROM clean
+SELECT 'mean_age', NULL, NULL, sum(round(edad_anios * 4380)::BIGINT)::DOUBLE / (count(edad_anios) * 4380.0) FROM clean
 UNION ALL
 SELECT * FROM (
     SELECT 'cases_by_dept', departamento, NULL, count(*)::DOUBLE AS n FROM clean

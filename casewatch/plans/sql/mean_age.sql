@@ -1,4 +1,4 @@
--- Mean age in years of the clean cases.
+-- Mean age in years of the clean cases, summed exactly as whole 1/4380-year units (12 x 365).
 WITH prepared AS (
     SELECT
         try_strptime(regexp_extract(fecha_reporte_web, '^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})\.\d', 1), '%Y-%m-%dT%H:%M:%S')::DATE AS fecha_reporte,
@@ -30,4 +30,4 @@ clean AS (
     WHERE fecha_reporte IS NOT NULL AND departamento IS NOT NULL
       AND municipio IS NOT NULL AND edad_anios IS NOT NULL
 )
-SELECT avg(edad_anios)::DOUBLE AS mean_age FROM clean
+SELECT sum(round(edad_anios * 4380)::BIGINT)::DOUBLE / (count(edad_anios) * 4380.0) AS mean_age FROM clean

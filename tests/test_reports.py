@@ -78,3 +78,17 @@ def test_report_suite_matches_single_reports(spark):
 def test_report_suite_of_empty_table(spark):
     suite = case_reports(clean_cases(raw_cases(spark, []))).collect()
     assert sorted((r.report, r.value) for r in suite) == [("mean_age", None), ("total", 0.0)]
+
+
+def test_mean_age_is_exact_and_independent_of_partitioning(spark):
+    from fractions import Fraction
+
+    ages = [(i % 97, [1, 2, 3, 0, 9, None][i % 6]) for i in range(3000)]
+    rows = [case(id_de_caso=str(i), edad=a, unidad_medida=u) for i, (a, u) in enumerate(ages)]
+    clean = clean_cases(raw_cases(spark, rows))
+    exact = sum(Fraction(a, {2: 12, 3: 365}.get(u, 1)) for a, u in ages) / len(ages)
+    means = {mean_age(clean.repartition(n)).first().mean_age for n in (1, 3, 7, 16)}
+    means.add(mean_age(clean.coalesce(1)).first().mean_age)
+    assert means == {float(exact)}
+    suite = {r.report: r.value for r in case_reports(clean.repartition(5)).collect()}
+    assert suite["mean_age"] == float(exact)
