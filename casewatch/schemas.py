@@ -2,7 +2,7 @@
 
 Everything here is data: the layouts the jobs read and write, and the mapping tables
 that the cleaning step applies.  Column names and category values are Spanish because
-they are the published data contract of the case extract.
+they are the names and values the published case extract uses.
 """
 
 from __future__ import annotations
@@ -152,16 +152,8 @@ CLEAN_CASE_COLUMNS = (
     "edad_anios",
 )
 
-# Names of the stacked report suite and of the five reports saved as CSV.
+# The five count reports the batch job saves as CSV.
 COUNT_REPORTS = ("cases_by_dept", "cases_by_sex", "cases_by_status", "cases_by_contagion", "cases_by_month")
-REPORT_SUITE_SCHEMA = T.StructType(
-    [
-        T.StructField("report", T.StringType(), False),
-        T.StructField("group_1", T.StringType(), True),
-        T.StructField("group_2", T.StringType(), True),
-        T.StructField("value", T.DoubleType(), True),
-    ]
-)
 
 # The topic the case messages travel on, and how many departments the top list keeps.
 CASE_TOPIC = "casos-nuevos"

@@ -47,6 +47,11 @@ def read_case_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schemas.RAW_CASE_SCHEMA.fields])
 
 
+# Reports are written the way the extract is: ``"`` quotes a field and doubles itself
+# inside one, which any CSV reader understands.
+REPORT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Save a small report as one CSV file with a header, replacing earlier output.
 
@@ -54,12 +59,12 @@ def write_report_csv(report: DataFrame, path: str) -> None:
     per month), so they are merged into one ordered file without a shuffle.  Like any
     Spark CSV write, leading and trailing spaces of text values are not written.
     """
-    report.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    report.coalesce(1).write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a report written by :func:`write_report_csv` back with its types."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    return spark.read.schema(schema).options(**REPORT_CSV_OPTIONS).csv(path)
 
 
 def write_cases_parquet(clean: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

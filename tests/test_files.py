@@ -74,6 +74,21 @@ def test_report_csv_round_trip_and_replace(spark, scratch):
         assert fh.readline().strip() == "departamento,count"
 
 
+def test_report_csv_quotes_like_the_extract(spark, scratch):
+    import csv
+
+    names = ['SAN "X", NORTE', "PLAIN", "a,b"]
+    rows = [case(id_de_caso=str(i), departamento_nom=n) for i, n in enumerate(names)]
+    path = os.path.join(scratch, "quoted.csv")
+    write_report_csv(cases_by_dept(clean_cases(raw_cases(spark, rows))), path)
+    part = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]
+    with open(part, newline="", encoding="utf-8") as fh:
+        parsed = list(csv.DictReader(fh))
+    assert sorted(r["departamento"] for r in parsed) == sorted(names)
+    back = read_report_csv(spark, path, "departamento string, count bigint").collect()
+    assert sorted(r.departamento for r in back) == sorted(names)
+
+
 def test_parquet_round_trip_and_replace(spark, scratch):
     clean = clean_cases(raw_cases(spark, [case(id_de_caso="1", departamento_nom=" spaced "), case(id_de_caso="2")]))
     path = os.path.join(scratch, "clean.parquet")
