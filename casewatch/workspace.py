@@ -18,7 +18,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception as error:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from error
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
