@@ -3,6 +3,7 @@ import json
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from casewatch import schemas
@@ -126,3 +127,26 @@ def test_console_sinks_run(spark, scratch):
                                           available_now=True))
     await_drained(start_severity_windows(read_topic_archive(spark, arrivals), os.path.join(scratch, "c2"),
                                          available_now=True))
+
+
+def test_failed_micro_batch_is_rewritten_once(spark, scratch):
+    from casewatch.streaming import running_dept_counts, write_updates
+
+    arrivals, checkpoint, updates = [os.path.join(scratch, n) for n in ("in", "ckpt", "out")]
+    append_file(records_frame(spark, [payload("A"), payload("B"), payload("A")]), arrivals)
+    failures = {"left": 1}
+
+    def fail_once(batch):
+        if failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("simulated sink failure")
+        return batch
+
+    counts = running_dept_counts(decode_cases(read_topic_archive(spark, arrivals)))
+    query = write_updates(counts, checkpoint, sink="table", path=updates, order=fail_once, available_now=True)
+    with pytest.raises(Exception, match="simulated sink failure"):
+        query.awaitTermination()
+    counts = running_dept_counts(decode_cases(read_topic_archive(spark, arrivals)))
+    await_drained(write_updates(counts, checkpoint, sink="table", path=updates, order=fail_once, available_now=True))
+    emitted = spark.read.parquet(updates)
+    assert sorted((r.departamento_nom, r["count"], r.batch_id) for r in emitted.collect()) == [("A", 2, 0), ("B", 1, 0)]
