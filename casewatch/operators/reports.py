@@ -143,6 +143,9 @@ _SUITE_GROUPS = {
 }
 _SUITE_COLUMNS = ("departamento", "sexo", "recuperado", "tipo_contagio", "anio", "mes")
 
+# Hash buckets of department names for the two-step top-n cut of the stacked suite.
+TOP_K_BUCKETS = 64
+
 
 def _grouping_id(group: Sequence[str]) -> int:
     """The value ``grouping_id()`` takes for a grouping set: one bit per unused column."""
@@ -170,8 +173,9 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
       before the shuffle, so only pre-aggregated groups cross the network;
     * a seed row of weight 0 guarantees the overall group exists, so an empty table
       still reports a total of 0 and a null mean;
-    * a row number per report, over the aggregated groups only (one row per distinct
-      department name, never per case), applies the top-``n`` department cut;
+    * a two-step row number over the aggregated groups only (never over cases) applies
+      the top-``n`` department cut, first within hash buckets of names, then over the
+      survivors, so no task ranks an unbounded number of names;
     * a generator turns each kept group into its output rows.
     """
     spark = clean.sparkSession
@@ -195,10 +199,20 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
         _grouping_id(_SUITE_GROUPS[r]) for r in ("overall", "cases_by_dept", "cases_by_month")
     )
     kept = grouped.filter((F.col("n") > 0) | (gid == overall))
-    rank = F.row_number().over(
-        Window.partitionBy("gid").orderBy(F.col("n").desc(), F.col("departamento").asc_nulls_last())
+    # Top-n departments in two bounded steps: the best n within each of a fixed number of
+    # hash buckets of names, then the best n of those survivors.  The overall top n is
+    # always among the survivors, and no task ranks more than one bucket's names or
+    # n * buckets rows, however many distinct names there are.
+    order = [F.col("n").desc(), F.col("departamento").asc_nulls_last()]
+    bucket = F.when(gid == depts, F.pmod(F.hash("departamento"), F.lit(TOP_K_BUCKETS))).otherwise(F.lit(0))
+    in_bucket = F.row_number().over(Window.partitionBy("gid", "bucket").orderBy(*order))
+    survivors = (
+        kept.withColumn("bucket", bucket)
+        .withColumn("rank", in_bucket)
+        .filter((gid != depts) | (F.col("rank") <= n))
     )
-    ranked = kept.withColumn("rank", rank).filter((gid != depts) | (F.col("rank") <= n))
+    overall_rank = F.row_number().over(Window.partitionBy("gid").orderBy(*order))
+    ranked = survivors.withColumn("rank", overall_rank).filter((gid != depts) | (F.col("rank") <= n))
 
     def stacked(report: Column, group_1: Column, group_2: Column, value: Column) -> Column:
         return F.struct(

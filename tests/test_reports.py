@@ -92,3 +92,12 @@ def test_mean_age_is_exact_and_independent_of_partitioning(spark):
     assert means == {float(exact)}
     suite = {r.report: r.value for r in case_reports(clean.repartition(5)).collect()}
     assert suite["mean_age"] == float(exact)
+
+
+def test_report_suite_cut_with_many_departments(spark):
+    names = [f"N{i:04d}" for i in range(500)]
+    rows = [case(id_de_caso=f"{n}-{k}", departamento_nom=n) for i, n in enumerate(names) for k in range(1 + i % 7)]
+    clean = clean_cases(raw_cases(spark, rows))
+    suite = [(r.group_1, r.value) for r in case_reports(clean).collect() if r.report == "cases_by_dept"]
+    expected = [(r.departamento, float(r["count"])) for r in cases_by_dept(clean).collect()]
+    assert sorted(suite) == sorted(expected) and len(suite) == 15
