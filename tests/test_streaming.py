@@ -150,3 +150,35 @@ def test_failed_micro_batch_is_rewritten_once(spark, scratch):
     await_drained(write_updates(counts, checkpoint, sink="table", path=updates, order=fail_once, available_now=True))
     emitted = spark.read.parquet(updates)
     assert sorted((r.departamento_nom, r["count"], r.batch_id) for r in emitted.collect()) == [("A", 2, 0), ("B", 1, 0)]
+
+
+def test_counts_do_not_depend_on_how_arrivals_are_split(spark, tmp_path_factory):
+    from collections import Counter
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from(["A", "a", "A ", "Bogotá", "Bogotá", None, "not json"])
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(names, min_size=1, max_size=40), st.lists(st.integers(1, 15), min_size=1, max_size=3))
+    def check(values, cuts):
+        base = str(tmp_path_factory.mktemp("split"))
+        arrivals, checkpoint, snapshot = [os.path.join(base, n) for n in ("in", "ckpt", "snap")]
+        pieces, start = [], 0
+        for cut in cuts:
+            pieces.append(values[start:start + cut])
+            start += cut
+        pieces.append(values[start:])
+        offset = 0
+        for piece in (p for p in pieces if p):
+            raw = [v if v == "not json" else json.dumps({"departamento_nom": v}) for v in piece]
+            append_file(records_frame(spark, raw, offset), arrivals)
+            offset += len(piece)
+            await_drained(start_department_counts(read_topic_archive(spark, arrivals), checkpoint, sink="table",
+                                                  path=snapshot, available_now=True))
+        got = {r.departamento_nom: r["count"] for r in spark.read.parquet(snapshot).collect()}
+        expected = Counter(None if v == "not json" else v for v in values)
+        assert got == dict(expected)
+
+    check()
