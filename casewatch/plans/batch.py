@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from casewatch import schemas
 from casewatch.operators.cleaning import clean_cases
-from casewatch.operators.reports import case_reports, report_from_suite
+from casewatch.operators.reports import case_reports, preview, report_from_suite
 from casewatch.sources.case_files import read_cases_csv, write_cases_parquet, write_report_csv
 
 
@@ -89,6 +89,23 @@ def run_batch_analysis(
     return BatchResult(suite, rows_in, rows_out, clean_path, suite_path, report_paths)
 
 
+# Rows shown on the console for each output; the stored outputs are never limited.
+PREVIEW_ROWS = {"clean": 5, "cases_by_month": 50}
+REPORT_PREVIEW_ROWS = 20
+
+
+def show_results(spark: SparkSession, result: BatchResult) -> None:
+    """Print a preview of the clean table and of each saved report."""
+    preview(spark.read.parquet(result.clean_path), PREVIEW_ROWS["clean"]).show(truncate=False)
+    for name in schemas.COUNT_REPORTS:
+        rows = PREVIEW_ROWS.get(name, REPORT_PREVIEW_ROWS)
+        print(name)
+        report_from_suite(result.reports, name).show(rows, truncate=False)
+    means = result.reports.filter(F.col("report") == "mean_age").select("value").first()
+    if means is not None and means[0] is not None:
+        print(f"mean age: {means[0]:.2f} years")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Clean the case extract and report on it.")
     parser.add_argument("--input", nargs="+", required=True, help="CSV files or folders of the extract")
@@ -100,7 +117,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = run_batch_analysis(spark, args.input, args.output, args.top)
         print(f"rows read: {result.rows_in}; dropped: {result.rows_dropped}; kept: {result.rows_out}")
-        result.reports.orderBy("report", "group_1", "group_2").show(200, truncate=False)
+        show_results(spark, result)
         return 0
     except Exception as error:
         print(f"batch job failed: {error}", file=sys.stderr)
