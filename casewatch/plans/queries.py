@@ -273,7 +273,12 @@ def streaming_dept_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The department count job's last complete snapshot, sorted."""
     run = run_dir(spark, "department-count-job")
     query = streams.start_department_counts(
-        topic_stream(spark, tables_dir), f"{run}/checkpoint", sink="table", path=f"{run}/snapshot", available_now=True
+        topic_stream(spark, tables_dir),
+        f"{run}/checkpoint",
+        sink="table",
+        path=f"{run}/snapshot",
+        available_now=True,
+        query_name=None,
     )
     sinks.await_drained(query)
     return reports.order_by_count(spark.read.parquet(f"{run}/snapshot"), ["departamento_nom"])

@@ -42,10 +42,12 @@ def start_department_counts(
     sink: str = "console",
     path: str | None = None,
     available_now: bool = False,
+    query_name: str | None = "department_counts",
 ) -> StreamingQuery:
     """Start the department count stream, emitting the complete sorted table (20 rows,
     untruncated, on the console) every micro-batch.  Offsets and counts live in
-    ``checkpoint``, so starting again with it resumes the same counts."""
+    ``checkpoint``, so starting again with it resumes the same counts.  Only one active
+    query may carry a given ``query_name``; pass None to run several at once."""
     return write_snapshots(
         department_counts(records),
         checkpoint,
@@ -53,7 +55,7 @@ def start_department_counts(
         path=path,
         rows=20,
         available_now=available_now,
-        query_name="department_counts",
+        query_name=query_name,
     )
 
 
@@ -73,6 +75,7 @@ def start_severity_windows(
     time_col: str = "event_time",
     delay: str = WATERMARK_DELAY,
     available_now: bool = False,
+    query_name: str | None = "severity_windows",
 ) -> StreamingQuery:
     """Start the windowed severity stream in update output: each micro-batch emits the
     windows it changed, sorted by window then severity.  Windows older than the
@@ -84,7 +87,7 @@ def start_severity_windows(
         path=path,
         order=order_window_updates,
         available_now=available_now,
-        query_name="severity_windows",
+        query_name=query_name,
     )
 
 
