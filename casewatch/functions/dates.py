@@ -26,8 +26,9 @@ def parse_case_date(col: ColumnOrName) -> Column:
     """The calendar day of a case date-time, or null when the text is not one.
 
     The prefix is cut out with a regular expression and then parsed strictly, so
-    impossible days (``2021-02-30``), hour 24 or minute 60 give null.  The time of day is
-    dropped and no time zone applies.
+    impossible days (``2021-02-30``), hour 24 or minute 60 give null.  The result is the
+    same under every ``spark.sql.legacy.timeParserPolicy`` and with ANSI mode on or off.
+    The time of day is dropped and no time zone applies.
     """
     prefix = F.regexp_extract(as_column(col), CASE_DATETIME_PREFIX, 1)
     # Text without the prefix never reaches the parser, whose failures are costly.

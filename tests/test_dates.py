@@ -49,3 +49,16 @@ def test_event_time_is_utc_and_strict(spark):
     got = df.select(F.unix_millis(parse_event_time("s")).alias("ms")).collect()
     expected = int(dt.datetime(2024, 2, 5, 8, 15, 30, 250000, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert [r.ms for r in got] == [expected, None, None, None, None]
+
+
+def test_parse_case_date_does_not_depend_on_parser_settings(spark):
+    df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(DATES)], "i int, s string")
+    expected = {i: d for i, (_, d) in enumerate(DATES)}
+    for key, value in [("spark.sql.legacy.timeParserPolicy", "LEGACY"), ("spark.sql.ansi.enabled", "false")]:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            got = {r.i: r.d for r in df.select("i", parse_case_date("s").alias("d")).collect()}
+        finally:
+            spark.conf.set(key, before)
+        assert got == expected, key
