@@ -20,6 +20,7 @@ CASE_DATETIME_PATTERN = "yyyy-M-d'T'H:m:s"
 
 # The exact event-time form of a case message, read as UTC.
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
 
 
 def parse_case_date(col: ColumnOrName) -> Column:
@@ -41,4 +42,9 @@ def parse_event_time(col: ColumnOrName) -> Column:
     The text carries no zone, so ``Z`` is appended before parsing; the result is the same
     instant whatever the session time zone.  Any other form gives null.
     """
-    return F.try_to_timestamp(F.concat(as_column(col), F.lit("Z")), F.lit(EVENT_TIME_PATTERN))
+    text = as_column(col)
+    # The shape check keeps the rule strict under the lenient legacy parser policy too.
+    return F.when(
+        text.rlike(EVENT_TIME_SHAPE),
+        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_PATTERN)),
+    )

@@ -44,11 +44,18 @@ def test_parse_case_date_ignores_session_time_zone(spark):
 
 
 def test_event_time_is_utc_and_strict(spark):
-    rows = [("2024-02-05T08:15:30.250",), ("2024-2-5T08:15:30.250",), ("2024-02-05T08:15:30",), (None,), ("junk",)]
+    rows = [("2024-02-05T08:15:30.250",), ("2024-2-5T08:15:30.250",), ("2024-02-05T08:15:30",), (None,), ("junk",),
+            ("2024-02-05T08:15:30.2501",), ("2024-02-30T08:15:30.250",), ("2024-02-05T08:15:30.250Z",)]
     df = spark.createDataFrame(rows, "s string")
-    got = df.select(F.unix_millis(parse_event_time("s")).alias("ms")).collect()
     expected = int(dt.datetime(2024, 2, 5, 8, 15, 30, 250000, tzinfo=dt.timezone.utc).timestamp() * 1000)
-    assert [r.ms for r in got] == [expected, None, None, None, None]
+    for policy in ("CORRECTED", "LEGACY"):
+        before = spark.conf.get("spark.sql.legacy.timeParserPolicy")
+        spark.conf.set("spark.sql.legacy.timeParserPolicy", policy)
+        try:
+            got = df.select(F.unix_millis(parse_event_time("s")).alias("ms")).collect()
+        finally:
+            spark.conf.set("spark.sql.legacy.timeParserPolicy", before)
+        assert [r.ms for r in got] == [expected] + [None] * 7, policy
 
 
 def test_parse_case_date_does_not_depend_on_parser_settings(spark):
