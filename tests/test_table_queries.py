@@ -58,3 +58,21 @@ def test_processing_time_stamps(spark, tables_root):
     assert all(r.processing_timestamp is not None and r.processing_timestamp >= started for r in rows)
     assert len({r.processing_timestamp for r in rows}) == 1
     assert as_multiset(stamped.drop("processing_timestamp")) == as_multiset(queries.decode_cases(spark, tables))
+
+
+def test_command_line_runs_a_query(tables_root, tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = str(Path(__file__).resolve().parents[1])
+    out = tmp_path / "dept.parquet"
+    command = [sys.executable, "-m", "casewatch.plans", "cases_by_dept", f"{tables_root}/sf0.001", "--output", str(out)]
+    env = dict(os.environ, PYTHONPATH=repo)
+    done = subprocess.run(command, cwd=repo, env=env, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(p.name.endswith(".parquet") for p in out.iterdir())
+    listed = subprocess.run([sys.executable, "-m", "casewatch.plans", "--help"], cwd=repo, env=env,
+                            capture_output=True, text=True, timeout=120)
+    assert "normalize_sex" in listed.stdout and "sliding_severity_counts" in listed.stdout
