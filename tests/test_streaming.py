@@ -182,3 +182,26 @@ def test_counts_do_not_depend_on_how_arrivals_are_split(spark, tmp_path_factory)
         assert got == dict(expected)
 
     check()
+
+
+def test_each_emitted_window_batch_is_sorted(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    arrivals, checkpoint, updates = [os.path.join(scratch, n) for n in ("in", "ckpt", "out")]
+    estados = ["Leve", None, "Grave", "Moderado", None, "Leve"]
+    payloads = [payload("A", e, f"2024-02-05T08:{m:02d}:10.000") for m, e in enumerate(estados)]
+    append_file(records_frame(spark, payloads), arrivals)
+    await_drained(start_severity_windows(read_topic_archive(spark, arrivals), checkpoint, sink="table", path=updates,
+                                         available_now=True))
+    emitted = 0
+    for batch in sorted(glob.glob(os.path.join(updates, "batch_id=*"))):
+        rows = []
+        for part in sorted(glob.glob(os.path.join(batch, "part-*.parquet"))):
+            table = pq.read_table(part)
+            rows += list(zip(table.column("window_start").to_pylist(), table.column("estado").to_pylist()))
+        keys = [(start, estado is not None, estado or "") for start, estado in rows]
+        assert keys == sorted(keys)
+        emitted += len(rows)
+    assert emitted > 0
