@@ -205,3 +205,17 @@ def test_each_emitted_window_batch_is_sorted(spark, scratch):
         assert keys == sorted(keys)
         emitted += len(rows)
     assert emitted > 0
+
+
+def test_update_output_emits_only_changed_departments(spark, scratch):
+    from casewatch.streaming import running_dept_counts, write_updates
+
+    arrivals, checkpoint, updates = [os.path.join(scratch, n) for n in ("in", "ckpt", "out")]
+    append_file(records_frame(spark, [payload("A"), payload("B"), payload("C")]), arrivals)
+    append_file(records_frame(spark, [payload("B"), payload("B")], 10), arrivals)
+    counts = running_dept_counts(decode_cases(read_topic_archive(spark, arrivals, max_files_per_trigger=1)))
+    await_drained(write_updates(counts, checkpoint, sink="table", path=updates, available_now=True))
+    emitted = sorted((r.batch_id, r.departamento_nom, r["count"]) for r in spark.read.parquet(updates).collect())
+    assert emitted == [(0, "A", 1), (0, "B", 1), (0, "C", 1), (1, "B", 3)]
+    latest = {r.departamento_nom: r["count"] for r in latest_updates(spark, updates, ["departamento_nom"]).collect()}
+    assert latest == {"A": 1, "B": 3, "C": 1}
