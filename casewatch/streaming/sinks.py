@@ -40,7 +40,9 @@ def write_snapshots(
     """Emit the whole result table every micro-batch (complete output).
 
     ``sink="console"`` prints ``rows`` untruncated rows per micro-batch; ``sink="table"``
-    replaces the Parquet table at ``path`` with each micro-batch's full snapshot.
+    replaces the Parquet table at ``path`` with each micro-batch's full snapshot.  The
+    replacement is not atomic, so read the table between runs or after the query stops;
+    readers that must follow a running query should use :func:`write_updates` instead.
     """
     writer = result.writeStream.outputMode("complete")
     if sink == "console":
