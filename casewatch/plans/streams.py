@@ -94,7 +94,7 @@ def start_severity_windows(
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Count new case messages as they arrive.")
     parser.add_argument("--brokers", required=True, help="bootstrap servers of the topic")
-    parser.add_argument("--topic", default=schemas.CASE_TOPIC)
+    parser.add_argument("--topic", default=schemas.CASE_TOPIC, help=f"topic to subscribe to (default {schemas.CASE_TOPIC})")
     parser.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
     parser.add_argument("--windows", action="store_true", help="also run the windowed severity counts")
     args = parser.parse_args(argv)
