@@ -214,7 +214,7 @@ def _ranked(sets: DataFrame) -> DataFrame:
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """Each node's prefix, one row a shingle, with the matches that it asks for.
+    """Each node's prefix, one row a shingle, with its rank and the matches that it asks for.
 
     ``smallest`` is the least size that a partner can have.
     """
@@ -243,12 +243,12 @@ def _postings(nodes: DataFrame) -> DataFrame:
             at = np.arange(len(rows)) - np.repeat(np.cumsum(length) - length, length) + limits[:-1][rows]
             shared = np.diff(limits)
             yield pa.record_batch(
-                [pa.array(x) for x in (keys[at], node.to_numpy()[rows], size.to_numpy()[rows], shared[rows].astype(np.int64), matches[rows])],
-                names=["shingle", "node", "size", "shared", "matches"],
+                [pa.array(x) for x in (keys[at], at - limits[:-1][rows], node.to_numpy()[rows], size.to_numpy()[rows], shared[rows].astype(np.int64), matches[rows])],
+                names=["shingle", "rank", "node", "size", "shared", "matches"],
             )
 
     return nodes.select("node", "size", "smallest", "ranked").mapInArrow(
-        choose, "shingle long, node long, size long, shared long, matches long"
+        choose, "shingle long, rank long, node long, size long, shared long, matches long"
     )
 
 
@@ -283,10 +283,15 @@ def links_between_sets(sets: DataFrame) -> DataFrame:
     )
     main = labels(central, "b").select("shingle", F.col("b_group").alias("main"))
     members = stored(labels(postings, "node").join(main, "shingle"), "prefix-groups")
-    side = lambda x: members.select("shingle", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("size", "shared", "matches", "node_group")), F.col("node").alias(x))
+    side = lambda x: members.select("shingle", "main", *(F.col(c).alias(f"{c}_{x}") for c in ("rank", "size", "shared", "matches", "node_group")), F.col("node").alias(x))
+    # both sizes are known now, so both prefixes end where this pair's would, and the
+    # shingles before and after a common one bound what the pair can share in all
+    overlap = f"ceil({MIN_PERCENT} * (size_a + size_b) / {100 + MIN_PERCENT})"
     apart = F.expr(
         "node_group_a != node_group_b and (node_group_b = main or a < b)"
-        f" and least(shared_a, shared_b) * {100 + MIN_PERCENT} >= {MIN_PERCENT} * (size_a + size_b)"
+        f" and rank_a < shared_a - {overlap} + least(matches_a, matches_b)"
+        f" and rank_b < shared_b - {overlap} + least(matches_a, matches_b)"
+        f" and least(rank_a, rank_b) + least(shared_a - rank_a, shared_b - rank_b) >= {overlap}"
     )
     pairs = (
         side("a").filter("node_group_a != main").join(side("b").drop("main"), "shingle").filter(apart)
