@@ -7,7 +7,10 @@ text, lang, source), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casewatch.llm.decontamination import benchmark_hits
+from casewatch.llm.exact_duplicates import exact_duplicates
 from casewatch.llm.near_duplicates import near_duplicate_groups
 
 
@@ -15,6 +18,24 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, which copy of its text stays, and how many copies there are."""
+    return exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's shingle count and the smallest doc_id that similar texts connect it to."""
     return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and a digest of the items."""
+    hits = benchmark_hits(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return hits.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
