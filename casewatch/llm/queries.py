@@ -6,12 +6,19 @@ text, lang, source), ``labels`` (doc_id, quality, toxic) or ``benchmark`` (item_
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm.decontamination import benchmark_hits
 from casewatch.llm.exact_duplicates import exact_duplicates
+from casewatch.llm.language import fit_language_model, language_of
 from casewatch.llm.near_duplicates import near_duplicate_groups
+from casewatch.llm.quality import fit_quality_model, quality_of
+from casewatch.llm.secrets import secret_spans
+from casewatch.llm.token_counts import token_counts
+from casewatch.llm.toxicity import fit_toxicity_model, toxicity_of
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,3 +46,59 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def _fold(buckets: int):
+    """The evaluation fold of a row, from a checksum of its doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % buckets
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of each document; fold 2 of 4 is held out from fitting."""
+    docs = _table(spark, tables_dir, "documents")
+    model = fit_language_model(docs.filter(_fold(4) != 2))
+    found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), language_of(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of each document; fold 0 of 5 is held out from fitting."""
+    docs = _table(spark, tables_dir, "documents")
+    training = docs.filter(_fold(5) != 0)
+    labels = _table(spark, tables_dir, "labels").filter(_fold(5) != 0)
+    model = fit_toxicity_model(training, labels, fit_language_model(training))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of each document; fold 1 of 3 is held out from fitting."""
+    docs = _table(spark, tables_dir, "documents")
+    labels = _table(spark, tables_dir, "labels").filter(_fold(3) != 1)
+    model = fit_quality_model(docs.filter(_fold(3) != 1), labels)
+    scored = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), quality_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document; each document is a repository, its source the owner."""
+    found = secret_spans(_table(spark, tables_dir, "documents"), owner=F.col("source"))
+    named = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    of = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda x: x["kind"] != "opaque")
+    return found.select(
+        "doc_id",
+        of("assign").alias("n_assign"),
+        of("access").alias("n_access"),
+        of("hex").alias("n_hex"),
+        F.sha2(named(known), 256).alias("base_sha256"),
+        named("spans").alias("spans"),
+        F.size(F.filter("spans", lambda x: x["live"])).cast("long").alias("n_live"),
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of each document, and whether it exceeds a context of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts(_table(spark, tables_dir, "documents"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
