@@ -16,6 +16,7 @@ from casewatch.llm.exact_duplicates import exact_duplicates
 from casewatch.llm.kneser_ney import fit_pair_model, text_scores
 from casewatch.llm.language import fit_language_model, language_of
 from casewatch.llm.near_duplicates import near_duplicate_groups
+from casewatch.llm.pieces import decoded_text, fit_encoder, piece_ids, read_vocabulary
 from casewatch.llm.quality import fit_quality_model, quality_of
 from casewatch.llm.secrets import secret_spans
 from casewatch.llm.token_counts import token_counts
@@ -112,3 +113,16 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = docs.select("doc_id", (_fold(5) == 1).alias("held_out"), text_scores(F.col("text"), model).alias("found"))
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", tokens, "found.base_score", "found.score")
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    """Piece ids of each document, and whether decoding them gives the text back."""
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = docs.select("doc_id", "text", piece_ids(F.col("text"), fit_encoder(docs, vocabulary)).alias("ids"))
+    same = decoded_text(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", same.alias("round_trip"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`encode_documents` over the documents table."""
+    return encode_documents(_table(spark, tables_dir, "documents"))
