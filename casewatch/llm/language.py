@@ -26,7 +26,7 @@ FAMILIES = {
     "en": "germanic", "de": "germanic", "nl": "germanic", "sv": "germanic", "da": "germanic", "no": "germanic",
     "fr": "romance", "es": "romance", "it": "romance", "pt": "romance", "ro": "romance", "ca": "romance",
     "ru": "slavic", "uk": "slavic", "pl": "slavic", "cs": "slavic", "bg": "slavic", "sr": "slavic",
-}  # fmt: off
+}
 
 
 def _trigrams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:

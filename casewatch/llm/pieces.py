@@ -71,7 +71,7 @@ def read_vocabulary(model_path: str) -> Vocabulary:
     return Vocabulary(
         {text: i for i, text, _ in pieces}, {text: order[score] for _, text, score in pieces},
         tuple(byte_ids), tuple(texts), max(len(text) for _, text, _ in pieces), neighbours,
-    )
+    )
 
 
 def _units(chunk: Chunk, neighbours: np.ndarray) -> tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]:
@@ -146,14 +146,15 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     edges = edges.withColumn("piece", F.expr("substring(unit, start, end - start)")).join(table, "piece")
     lattice = edges.groupBy("unit").agg(F.map_from_entries(F.collect_list(F.struct(F.expr("start * 64 + end"), "rank"))).alias("ranks"))
 
-    none = F.lit(1 << 30)
+    none = F.lit(1 << 40)
 
     def join_best(cuts: Column, _: Column) -> Column:
+        """Remove the cut between the two neighbours whose union has the best rank."""
         inner = F.sequence(F.lit(2), F.greatest(F.size(cuts) - 1, F.lit(2)))
         union = lambda i: F.get(cuts, i - 2) * 64 + F.get(cuts, i)
-        ranks = F.transform(inner, lambda i: F.struct(F.coalesce(F.element_at("ranks", union(i)), none).alias("rank"), F.get(cuts, i - 1).alias("cut")))
-        best = F.array_min(ranks)
-        return F.when(best["rank"] < none, F.array_remove(cuts, best["cut"])).otherwise(cuts)
+        ranks = F.transform(inner, lambda i: F.coalesce(F.element_at("ranks", union(i)).cast("long") * 64, none) + i)
+        without = lambda best: F.when(best < none, F.array_remove(cuts, F.get(cuts, best % 64 - 1))).otherwise(cuts)
+        return F.get(F.transform(F.array(F.array_min(ranks)), without), F.lit(0))  # finds the best only once
 
     steps = F.sequence(F.lit(1), F.length("unit") - 1)
     cuts = F.aggregate(steps, F.sequence(F.lit(1), F.length("unit") + 1), join_best)
