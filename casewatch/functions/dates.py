@@ -15,8 +15,7 @@ from casewatch.functions._columns import ColumnOrName, as_column
 # A case date-time: four-digit year, then month, day, hour, minute and second of one or
 # two digits each, then a dot and at least one fraction digit.  Text after that digit
 # (a trailing ``Z``, more digits) is ignored.
-CASE_DATETIME_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2})\.\d"
-CASE_DATETIME_PATTERN = "yyyy-M-d'T'H:m:s"
+CASE_DATETIME = r"^(\d{4}-\d{1,2}-\d{1,2})T(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\.\d"
 
 # The exact event-time form of a case message, read as UTC.
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
@@ -26,14 +25,12 @@ EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
 def parse_case_date(col: ColumnOrName) -> Column:
     """The calendar day of a case date-time, or null when the text is not one.
 
-    The prefix is cut out with a regular expression and then parsed strictly, so
-    impossible days (``2021-02-30``), hour 24 or minute 60 give null.  The result is the
-    same under every ``spark.sql.legacy.timeParserPolicy`` and with ANSI mode on or off.
-    The time of day is dropped and no time zone applies.
+    A regular expression checks the time of day, so hour 24 or minute 60 give null, and cuts
+    out the day, which alone is parsed; impossible days (``2021-02-30``) give null.  The
+    result is the same under every ``spark.sql.legacy.timeParserPolicy``, with ANSI mode on
+    or off, and in every time zone.
     """
-    prefix = F.regexp_extract(as_column(col), CASE_DATETIME_PREFIX, 1)
-    # Text without the prefix never reaches the parser, whose failures are costly.
-    return F.when(prefix != "", F.try_to_date(prefix, CASE_DATETIME_PATTERN))
+    return F.regexp_extract(as_column(col), CASE_DATETIME, 1).try_cast("date")
 
 
 def parse_event_time(col: ColumnOrName) -> Column:

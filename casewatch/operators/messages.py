@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,17 +46,29 @@ def decode_cases(records: DataFrame, fields: Sequence[str] | None = None) -> Dat
     )
 
 
+def _message_time(value: Column, kind: str) -> Column:
+    """A date or timestamp as message text, in UTC whatever the session's time zone."""
+    if kind == "timestamp":
+        value = F.convert_timezone(F.current_timezone(), F.lit("UTC"), value.cast("timestamp_ntz"))
+    return F.date_format(value.cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss.SSS")
+
+
 def encode_cases(cases: DataFrame) -> DataFrame:
     """One JSON payload (``value`` string) per case row, with explicit nulls.
 
     Keys follow the message layout; ``cod_etnia`` and ``grupo_etnico`` are taken from the
     extract's ``per_etn_`` and ``nom_grupo_`` when the input uses the extract's layout.
-    Codes and travel columns are not sent.  Integers stay JSON numbers.
+    Codes and travel columns are not sent.  Integers stay JSON numbers.  Dates and timestamps
+    are written as ``yyyy-MM-ddTHH:mm:ss.SSS`` in UTC; text is sent as it is.
     """
+    types = dict(cases.dtypes)
     fields = []
     for f in schemas.MESSAGE_SCHEMA.fields:
         source = f.name if f.name in cases.columns else _MESSAGE_SOURCES.get(f.name, f.name)
-        fields.append(F.col(source).cast(f.dataType).alias(f.name))
+        value = F.col(source)
+        if types[source] in ("date", "timestamp", "timestamp_ntz"):
+            value = _message_time(value, types[source])
+        fields.append(value.cast(f.dataType).alias(f.name))
     return cases.select(case_payload(*fields).alias("value"))
 
 

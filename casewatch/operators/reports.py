@@ -253,3 +253,20 @@ def report_from_suite(suite: DataFrame, report: str) -> DataFrame:
         "cases_by_contagion": "tipo_contagio",
     }[report]
     return order_by_count(rows.select(F.col("group_1").alias(key), value), [key])
+
+
+AGE_BANDS = (0, 10, 20, 30, 40, 50, 60, 70, 80, 90)  # lower limits; the last has no upper one
+
+
+def dept_month_trend(clean: DataFrame) -> DataFrame:
+    """Clean cases per department name as written, and year and month of the report date."""
+    return count_by(with_report_month(clean), ["departamento", "anio", "mes"])
+
+
+def age_band_counts(clean: DataFrame) -> DataFrame:
+    """Clean cases per ten-year band of ``edad_anios``; negative ages form a null band."""
+    band = F.lit(None).cast("string")
+    for low in AGE_BANDS:
+        name = f"{low}+" if low == AGE_BANDS[-1] else f"{low}-{low + 9}"
+        band = F.when(F.col("edad_anios") >= low, name).otherwise(band)
+    return count_by(clean.select(band.alias("age_band")), ["age_band"])

@@ -44,9 +44,15 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.TOPIC_RECORD_SCHEMA).parquet(f"{tables_dir}/{CASE_MESSAGES}.parquet")
 
 
-def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archived case topic records replayed as a stream."""
-    return topic.read_topic_archive(spark, tables_dir, file_glob=f"{CASE_MESSAGES}.parquet")
+def topic_stream(
+    spark: SparkSession, tables_dir: str, topic_name: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The archived case topic records replayed as a stream, whether one file or a folder.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so that a failure repeats only that much.
+    """
+    archive = f"{tables_dir}/{{{CASE_MESSAGES}.parquet}}"  # a pattern, which may also match one file
+    return topic.read_topic_archive(spark, archive, topic=topic_name, max_files_per_trigger=max_files_per_trigger)
 
 
 def clean_case_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,15 +233,23 @@ def message_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.case_reports(cleaning.clean_case_messages(messages.decode_cases(topic_records(spark, tables_dir))))
 
 
+def dept_month_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean cases per department and month, which shows where a wave began."""
+    return reports.dept_month_trend(clean_case_table(spark, tables_dir))
+
+
+def age_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean cases per ten-year age band."""
+    return reports.age_band_counts(clean_case_table(spark, tables_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 
 def read_case_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived record of the case topic, streamed through unchanged."""
     run = run_dir(spark, "case-topic")
-    records = topic.read_topic_archive(
-        spark, tables_dir, topic=schemas.CASE_TOPIC, file_glob=f"{CASE_MESSAGES}.parquet"
-    )
+    records = topic_stream(spark, tables_dir, schemas.CASE_TOPIC)
     sinks.await_drained(sinks.write_appends(records, f"{run}/checkpoint", f"{run}/records", available_now=True))
     return spark.read.schema(schemas.TOPIC_RECORD_SCHEMA).parquet(f"{run}/records")
 
@@ -329,3 +343,31 @@ def order_window_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), WINDOW_FIELDS))
     latest = _window_updates(spark, counts.sliding_severity_counts(events), "ordered-severity", True)
     return latest.orderBy(F.col("window_start").asc(), F.col("estado").asc_nulls_first())
+
+
+def streaming_dept_severity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per raw department and severity in 5-minute event-time windows."""
+    fields = ("fecha_reporte_web", "departamento_nom", "estado")
+    events = counts.with_lateness(counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), fields)))
+    run = run_dir(spark, "dept-severity")
+    result = counts.dept_severity_counts(events)
+    sinks.await_drained(sinks.write_updates(result, f"{run}/checkpoint", sink="table", path=f"{run}/updates", available_now=True))
+    latest = sinks.latest_updates(spark, f"{run}/updates", ["window_start", "departamento_nom", "estado"])
+    return latest.select("window_start", "window_end", "departamento_nom", "estado", "count")
+
+
+def unique_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw department, all messages and those that are not redeliveries.
+
+    One stream passes on the first record of each payload; a second one counts them.
+    """
+    run = run_dir(spark, "unique-messages")
+    first = counts.without_redeliveries(topic_stream(spark, tables_dir))
+    sinks.await_drained(sinks.write_appends(first, f"{run}/checkpoint", f"{run}/records", available_now=True))
+    unique = counts.running_dept_counts(messages.decode_cases(topic.read_topic_archive(spark, f"{run}/records")))
+    unique = _final_snapshot(spark, unique, "unique-dept-counts").select(
+        F.col("departamento_nom").alias("name"), F.col("count").alias("unique_count")
+    )
+    every = running_dept_counts(spark, tables_dir)
+    joined = every.join(unique, every["departamento_nom"].eqNullSafe(unique["name"]), "left")
+    return joined.select("departamento_nom", "count", F.coalesce("unique_count", F.lit(0)).alias("unique_count"))

@@ -97,13 +97,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--topic", default=schemas.CASE_TOPIC, help=f"topic to subscribe to (default {schemas.CASE_TOPIC})")
     parser.add_argument("--checkpoint", required=True, help="shared folder for offsets and state")
     parser.add_argument("--windows", action="store_true", help="also run the windowed severity counts")
+    parser.add_argument(
+        "--time-col",
+        choices=("event_time", "processing_timestamp"),
+        default="event_time",
+        help="window by the report time of a message, or by when it is processed",
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("case-streaming-counts").getOrCreate()
     records = read_case_topic(spark, args.brokers, args.topic)
     start_department_counts(records, f"{args.checkpoint}/department_counts")
     if args.windows:
-        start_severity_windows(records, f"{args.checkpoint}/severity_windows")
+        start_severity_windows(records, f"{args.checkpoint}/severity_windows", time_col=args.time_col)
     spark.streams.awaitAnyTermination()
     return 0
 

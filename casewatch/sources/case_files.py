@@ -21,7 +21,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_cases_csv(spark: SparkSession, *paths: str, recursive: bool = True) -> DataFrame:
+def read_cases_csv(spark: SparkSession, *paths: str, recursive: bool = False) -> DataFrame:
     """Read case CSV files with the declared 23-column schema, binding fields by position.
 
     The first line of every file is a header and is skipped; its names are ignored.  Empty
@@ -30,8 +30,8 @@ def read_cases_csv(spark: SparkSession, *paths: str, recursive: bool = True) ->
     split into many tasks at any size; a record broken by a quoted line break gives one
     row per line.  A missing path raises at once (the caller ends the job).
 
-    ``recursive`` reads every file under the given folders, ignoring any
-    ``key=value`` folder names.
+    Paths may be files, folders or patterns.  Only files directly in a folder are read;
+    ``recursive`` reads every file below it, ignoring any ``key=value`` folder names.
     """
     if not paths:
         raise ValueError("read_cases_csv needs at least one path")

@@ -9,6 +9,8 @@ null group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from casewatch.operators.reports import count_by, order_by_count
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"
 WATERMARK_DELAY = "10 minutes"
+REDELIVERY_HORIZON = "7 days"
 
 
 def with_processing_time(stream: DataFrame, name: str = "processing_timestamp") -> DataFrame:
@@ -44,7 +47,7 @@ def dept_leaderboard(stream: DataFrame, key: str = "departamento_nom") -> DataFr
     return order_by_count(running_dept_counts(stream, key), [key])
 
 
-def with_lateness(stream: DataFrame, time_col: str = "processing_timestamp", delay: str = WATERMARK_DELAY) -> DataFrame:
+def with_lateness(stream: DataFrame, time_col: str = "event_time", delay: str = WATERMARK_DELAY) -> DataFrame:
     """Bound window state with an event-time watermark of ``delay``.
 
     Windows that end before the watermark are finalised and their state dropped, and
@@ -56,23 +59,23 @@ def with_lateness(stream: DataFrame, time_col: str = "processing_timestamp", del
 
 def severity_window_counts(
     stream: DataFrame,
-    time_col: str = "processing_timestamp",
+    time_col: str = "event_time",
     size: str = WINDOW_SIZE,
     slide: str = WINDOW_SLIDE,
-    key: str = "estado",
+    keys: Sequence[str] = ("estado",),
 ) -> DataFrame:
-    """Messages per raw ``estado`` per time window, flattened to window_start/window_end.
+    """Messages per time window and raw ``keys``, flattened to window_start/window_end.
 
     Windows are half-open and aligned to the epoch; with a slide shorter than the size
     each record falls in ``size / slide`` windows.  A record with a null time joins none.
     """
-    counts = stream.groupBy(F.window(F.col(time_col), size, slide).alias("window"), F.col(key)).agg(
+    counts = stream.groupBy(F.window(F.col(time_col), size, slide).alias("window"), *keys).agg(
         F.count(F.lit(1)).alias("count")
     )
     return counts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        F.col(key),
+        *keys,
         "count",
     )
 
@@ -87,6 +90,22 @@ def tumbling_severity_counts(stream: DataFrame, time_col: str = "event_time") ->
     return severity_window_counts(stream, time_col, WINDOW_SIZE, WINDOW_SIZE)
 
 
+def dept_severity_counts(stream: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """5-minute windows sliding every minute, per raw department and severity."""
+    return severity_window_counts(stream, time_col, keys=("departamento_nom", "estado"))
+
+
+def without_redeliveries(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+    """Topic records whose payload was not seen within ``horizon`` before.
+
+    Payloads are compared by hash, so long ones do not fill the state, which forgets them
+    once the horizon has passed.  Null payloads equal each other.
+    """
+    payload = F.coalesce(F.sha2("value", 256), F.lit(""))
+    seen = records.withColumn("payload", payload).withWatermark("timestamp", horizon)
+    return seen.dropDuplicatesWithinWatermark(["payload"]).drop("payload")
+
+
 def order_window_updates(batch: DataFrame) -> DataFrame:
     """Sort one emitted micro-batch by window start, then severity (nulls first).
 
