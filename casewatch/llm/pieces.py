@@ -148,21 +148,25 @@ def encode_units(units: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     none = F.lit(1 << 40)
 
-    def join_best(cuts: Column, _: Column) -> Column:
-        """Remove the cut between the two neighbours whose union has the best rank."""
-        inner = F.sequence(F.lit(2), F.greatest(F.size(cuts) - 1, F.lit(2)))
-        union = lambda i: F.get(cuts, i - 2) * 64 + F.get(cuts, i)
-        ranks = F.transform(inner, lambda i: F.coalesce(F.element_at("ranks", union(i)).cast("long") * 64, none) + i)
-        without = lambda best: F.when(best < none, F.array_remove(cuts, F.get(cuts, best % 64 - 1))).otherwise(cuts)
-        return F.get(F.transform(F.array(F.array_min(ranks)), without), F.lit(0))  # finds the best only once
-
-    steps = F.sequence(F.lit(1), F.length("unit") - 1)
-    cuts = F.aggregate(steps, F.sequence(F.lit(1), F.length("unit") + 1), join_best)
+    def once(value: Column, use) -> Column:
+        """``use(value)`` with the value bound to a variable, so that Spark computes it once."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def joined_cuts(ranks: Column) -> Column:
+        def join_best(cuts: Column, _: Column) -> Column:
+            """Remove the cut between the two neighbours whose union has the best rank."""
+            inner = F.sequence(F.lit(2), F.greatest(F.size(cuts) - 1, F.lit(2)))
+            union = lambda i: F.get(cuts, i - 2) * 64 + F.get(cuts, i)
+            unions = F.transform(inner, lambda i: F.coalesce(F.element_at(ranks, union(i)).cast("long") * 64, none) + i)
+            return once(F.array_min(unions), lambda best: F.when(best < none, F.array_remove(cuts, F.get(cuts, best % 64 - 1))).otherwise(cuts))
+
+        return F.aggregate(F.sequence(F.lit(1), F.length("unit") - 1), F.sequence(F.lit(1), F.length("unit") + 1), join_best)
+
     parts = F.transform(
         F.sequence(F.lit(1), F.size("cuts") - 1),
         lambda i: F.substring(F.col("unit"), F.get("cuts", i - 1), F.get("cuts", i) - F.get("cuts", i - 1)),
     )
-    joined = lattice.select("unit", cuts.alias("cuts")).select("unit", parts.alias("parts"))
+    joined = lattice.select("unit", once(F.col("ranks"), joined_cuts).alias("cuts")).select("unit", parts.alias("parts"))
     ranks = vocabulary.ranks
 
     def merge(column: pa.Array) -> pa.Array:
