@@ -78,10 +78,26 @@ def _by_bucket(buckets: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
         yield int(b), slice(limits[b], limits[b + 1])
 
 
+def _narrow(columns: np.ndarray) -> bytes:
+    """Per-word sums as bytes: four for each number, or eight if one needs them."""
+    return columns.astype(np.uint64 if columns.max(initial=0) >> 32 else np.uint32).tobytes()
+
+
+def _widened(keys: pa.BinaryScalar, counts: pa.BinaryScalar) -> np.ndarray:
+    """The sums that :func:`_narrow` packed, one row for each of the packed words."""
+    data, words = counts.as_buffer(), keys.as_buffer().size // 8
+    return np.frombuffer(data, np.uint64 if data.size == 8 * _COLUMNS * words else np.uint32).reshape(-1, _COLUMNS)
+
+
+def _smallest(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def _word_rows(words: np.ndarray, columns: np.ndarray, bits: int) -> list[tuple]:
     """Packed rows of per-word sums; words ascend."""
     parts = _by_bucket((words >> np.uint64(_ID_BITS - bits)).astype(np.int32), bits)
-    return [(b, words[at].tobytes(), b"", columns[at].astype(np.uint32).tobytes()) for b, at in parts]
+    return [(b, words[at].tobytes(), b"", _narrow(columns[at])) for b, at in parts]
 
 
 def _count_words(bits: int):
@@ -117,7 +133,7 @@ def _count_pairs(bits: int, frequent: np.ndarray):
 
 def _sum_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
-    columns = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32).reshape(-1, _COLUMNS) for x in table.column("counts")])
+    columns = np.concatenate([_widened(*x) for x in zip(table.column("keys"), table.column("counts"))])
     order = np.argsort(keys, kind="stable")
     words, starts = np.unique(keys[order], return_index=True)
     return words, np.add.reduceat(columns[order].astype(np.int64), starts, axis=0)
@@ -125,7 +141,7 @@ def _sum_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_words(table: pa.Table) -> pa.Table:
     words, columns = _sum_words(table)
-    return pa.Table.from_batches([_batch([(table.column("bucket")[0].as_py(), words.tobytes(), b"", columns.astype(np.uint32).tobytes())])])
+    return pa.Table.from_batches([_batch([(table.column("bucket")[0].as_py(), words.tobytes(), b"", _narrow(columns))])])
 
 
 def _merge_pairs(bits: int, folder: str):
@@ -147,7 +163,7 @@ def _merge_pairs(bits: int, folder: str):
         first, second = first[order][starts], second[order][starts]
         bucket = table.column("bucket")[0].as_py()
         write_array(folder, f"pairs-{bucket}", keys)
-        write_array(folder, f"pair-counts-{bucket}", counts.astype(np.uint32))
+        write_array(folder, f"pair-counts-{bucket}", _smallest(counts))
         words, place = np.unique(np.concatenate([first, second]), return_inverse=True)
         columns = np.zeros((len(words), _COLUMNS), np.uint32)
         columns[:, 1] = np.bincount(place[len(first) :], minlength=len(words))
@@ -169,7 +185,7 @@ def _store_words(folder: str):
         words, columns = _sum_words(table)
         bucket = table.column("bucket")[0].as_py()
         write_array(folder, f"words-{bucket}", words)
-        write_array(folder, f"word-columns-{bucket}", columns.astype(np.uint32))
+        write_array(folder, f"word-columns-{bucket}", _smallest(columns))
         own = words != _START
         kinds = np.bincount(np.minimum(columns[own, 1], 5), minlength=6)[1:6]
         sums = [int(columns[own, 0].sum()), int((columns[own, 0] > 0).sum()), int(columns[own, 1].sum()), *map(int, kinds), *map(int, pairs)]
@@ -211,7 +227,7 @@ def fit_pair_model(texts: DataFrame, text_col: str = "text") -> PairModel:
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, columns in zip(batch.column(0), batch.column(1)):
-                counts = np.frombuffer(columns.as_buffer(), np.uint32).reshape(-1, _COLUMNS)[:, 0].astype(np.int64)
+                counts = _widened(keys, columns)[:, 0].astype(np.int64)
                 often = np.zeros(len(counts), bool) if total is None else counts * _FREQUENT_SHARE >= total
                 ids = np.frombuffer(keys.as_buffer(), np.int64)[often]
                 yield pa.record_batch([pa.array([int(counts.sum())]), pa.array([ids.tolist()], pa.list_(pa.int64()))], names=["total", "ids"])
