@@ -50,7 +50,9 @@ def _message_time(value: Column, kind: str) -> Column:
     """A date or timestamp as message text, in UTC whatever the session's time zone."""
     if kind == "timestamp":
         value = F.convert_timezone(F.current_timezone(), F.lit("UTC"), value.cast("timestamp_ntz"))
-    return F.date_format(value.cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    # date_format would move times that the session's zone skips; the CSV writer knows no zone
+    text = F.to_csv(F.struct(value.cast("timestamp_ntz")), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS"})
+    return F.when(value.isNotNull(), text)
 
 
 def encode_cases(cases: DataFrame) -> DataFrame:

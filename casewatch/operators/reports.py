@@ -263,10 +263,15 @@ def dept_month_trend(clean: DataFrame) -> DataFrame:
     return count_by(with_report_month(clean), ["departamento", "anio", "mes"])
 
 
-def age_band_counts(clean: DataFrame) -> DataFrame:
-    """Clean cases per ten-year band of ``edad_anios``; negative ages form a null band."""
+def age_band(age: str) -> Column:
+    """The ten-year band of an age column, such as ``20-29``; null for negative ages."""
     band = F.lit(None).cast("string")
     for low in AGE_BANDS:
         name = f"{low}+" if low == AGE_BANDS[-1] else f"{low}-{low + 9}"
-        band = F.when(F.col("edad_anios") >= low, name).otherwise(band)
-    return count_by(clean.select(band.alias("age_band")), ["age_band"])
+        band = F.when(F.col(age) >= low, name).otherwise(band)
+    return band
+
+
+def age_band_counts(clean: DataFrame) -> DataFrame:
+    """Clean cases per ten-year band of ``edad_anios``; negative ages form a null band."""
+    return count_by(clean.select(age_band("edad_anios").alias("age_band")), ["age_band"])

@@ -24,7 +24,7 @@ from casewatch.functions import (
     normalize_sex,
     parse_case_date,
 )
-from casewatch.operators import cleaning, messages, reports
+from casewatch.operators import cleaning, messages, reports, surveillance
 from casewatch.plans import streams
 from casewatch.sources import case_files, topic
 from casewatch.streaming import counts, sinks
@@ -243,6 +243,36 @@ def age_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.age_band_counts(clean_case_table(spark, tables_dir))
 
 
+def fatality_by_age_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of the clean cases died, per age band and sex."""
+    return surveillance.fatality_by_age_sex(clean_case_table(spark, tables_dir))
+
+
+def daily_case_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The epidemic curve: cases per day, seven-day mean and running total."""
+    return surveillance.daily_case_curve(clean_case_table(spark, tables_dir))
+
+
+def onset_to_report_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days pass between first symptoms and report, per report month."""
+    return surveillance.onset_to_report_delay(clean_case_table(spark, tables_dir))
+
+
+def repeated_case_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case ids that several rows of the extract share."""
+    return surveillance.repeated_case_ids(case_records(spark, tables_dir))
+
+
+def case_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unreadable values in each column of the extract."""
+    return surveillance.case_quality_report(case_records(spark, tables_dir))
+
+
+def full_case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean cases of the extract and of the topic in one table."""
+    return surveillance.full_case_history(clean_case_table(spark, tables_dir), clean_case_messages(spark, tables_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 
@@ -371,3 +401,25 @@ def unique_case_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     every = running_dept_counts(spark, tables_dir)
     joined = every.join(unique, every["departamento_nom"].eqNullSafe(unique["name"]), "left")
     return joined.select("departamento_nom", "count", F.coalesce("unique_count", F.lit(0)).alias("unique_count"))
+
+
+def processing_time_severity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per raw severity in 5-minute windows of the time they are processed."""
+    run = run_dir(spark, "processing-windows")
+    sinks.await_drained(
+        streams.start_severity_windows(
+            topic_stream(spark, tables_dir), f"{run}/checkpoint", sink="table", path=f"{run}/updates",
+            time_col="processing_timestamp", available_now=True, query_name=None,
+        )
+    )
+    latest = sinks.latest_updates(spark, f"{run}/updates", ["window_start", "estado"])
+    return latest.select("window_start", "window_end", "estado", "count")
+
+
+def relay_clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the relay publishes: clean cases to one topic, unusable records to another."""
+    run = run_dir(spark, "relay")
+    relayed = streams.relayed_messages(topic_stream(spark, tables_dir))
+    sinks.await_drained(topic.publish_record_stream(relayed, f"{run}/checkpoint", archive_dir=f"{run}/topics", available_now=True))
+    published = spark.read.schema(relayed.schema).parquet(f"{run}/topics")
+    return published.select((F.col("topic") == schemas.REJECTED_TOPIC).alias("rejected"), "value")

@@ -1,12 +1,14 @@
 """Reference SQL (DuckDB dialect) stating what each table query returns.
 
 Each file is named after the query it describes and reads the case tables as views
-named ``case_records`` and ``case_messages``.  The test suite runs them next to the
-Spark queries and compares the results.
+named ``case_records`` and ``case_messages``.  Queries over the clean case table read from
+``clean``, which ``shared/clean.sql`` defines once for all of them.  The test suite runs
+them next to the Spark queries and compares the results.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,5 +18,9 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
-    """The reference SQL of one query."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL of one query, complete with the clean case table if it needs that."""
+    folder = resources.files(__name__)
+    text = folder.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    if re.search(r"\bFROM clean\b", text) and "clean AS (" not in text:
+        text = folder.joinpath("shared/clean.sql").read_text(encoding="utf-8") + text
+    return text

@@ -13,9 +13,12 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewatch import schemas
+from casewatch.functions.payloads import parse_case_json
+from casewatch.operators.cleaning import complete_case, prepare_cases
 from casewatch.operators.messages import decode_cases
 from casewatch.sources.topic import read_case_topic
 from casewatch.streaming.counts import (
@@ -91,6 +94,27 @@ def start_severity_windows(
     )
 
 
+def relayed_messages(
+    records: DataFrame, clean_topic: str = schemas.CLEAN_TOPIC, rejected_topic: str = schemas.REJECTED_TOPIC
+) -> DataFrame:
+    """Topic records -> keyless records (key, value, topic) to publish, one for each.
+
+    A usable case is cleaned and sent as JSON to ``clean_topic``, with its dates in the form
+    that case messages use.  Any other record goes to ``rejected_topic`` as it came.
+    """
+    case = parse_case_json(F.col("value").cast("string"))
+    fields = records.select(F.col("value").alias("payload"), case.alias("case")).select("payload", "case.*")
+    prepared = prepare_cases(fields)
+    columns = [c for c in prepared.columns if c != "payload"]
+    options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd'T00:00:00.000'"}
+    usable = complete_case()
+    return prepared.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.when(usable, F.to_json(F.struct(*columns), options).cast("binary")).otherwise(F.col("payload")).alias("value"),
+        F.when(usable, clean_topic).otherwise(rejected_topic).alias("topic"),
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Count new case messages as they arrive.")
     parser.add_argument("--brokers", required=True, help="bootstrap servers of the topic")

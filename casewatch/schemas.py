@@ -155,6 +155,9 @@ CLEAN_CASE_COLUMNS = (
 # The five count reports the batch job saves as CSV.
 COUNT_REPORTS = ("cases_by_dept", "cases_by_sex", "cases_by_status", "cases_by_contagion", "cases_by_month")
 
-# The topic the case messages travel on, and how many departments the top list keeps.
+# The topic the case messages travel on, those that the relay publishes to, and how many
+# departments the top list keeps.
 CASE_TOPIC = "casos-nuevos"
+CLEAN_TOPIC = "casos-limpios"
+REJECTED_TOPIC = "casos-rechazados"
 TOP_DEPARTMENTS = 15

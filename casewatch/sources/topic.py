@@ -122,17 +122,24 @@ def publish_case_stream(
     skips nor repeats a micro-batch's rows (the Kafka sink itself is at-least-once; the
     archive file sink is exactly-once).
     """
-    records = case_messages(cases)
+    records = case_messages(cases).withColumn("topic", F.lit(topic))
+    return publish_record_stream(records, checkpoint, brokers, archive_dir, available_now)
+
+
+def publish_record_stream(
+    records: DataFrame,
+    checkpoint: str,
+    brokers: str | None = None,
+    archive_dir: str | None = None,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Publish a stream of records (key, value, topic), each to the topic that it names."""
     if brokers:
-        writer = (
-            records.writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("topic", topic)
-        )
+        writer = records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
     elif archive_dir:
-        writer = records.withColumn("topic", F.lit(topic)).writeStream.format("parquet").option("path", archive_dir)
+        writer = records.writeStream.format("parquet").option("path", archive_dir)
     else:
-        raise ValueError("publish_case_stream needs brokers or archive_dir")
+        raise ValueError("publishing a stream needs brokers or archive_dir")
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -40,9 +40,20 @@ def test_dates_need_no_midnight(spark, policy):
             spark.conf.set(key, value)
 
 
-def test_times_survive_encoding(spark):
+@pytest.mark.parametrize("instant", [1_700_000_000_123, 1_630_801_800_000])  # the second is a UTC time that Santiago skips
+@pytest.mark.parametrize("zone", ["UTC", "America/Santiago"])
+def test_times_survive_encoding(spark, zone, instant):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        check_times(spark, instant)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def check_times(spark, instant):
     case = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in MESSAGE_SCHEMA.fields))
-    time = F.timestamp_millis(F.lit(1_700_000_000_123))
+    time = F.timestamp_millis(F.lit(instant))
     case = case.withColumn("fecha_reporte_web", time).withColumn("fecha_muerte", F.lit(dt.date(2024, 2, 5)))
     sent = decode_cases(encode_cases(case))
     found = sent.select((parse_event_time("fecha_reporte_web") == time).alias("same"), "fecha_muerte").first()
