@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.decontamination import benchmark_hits
 from casewatch.llm.exact_duplicates import exact_duplicates
-from casewatch.llm.kneser_ney import fit_pair_model, text_scores
+from casewatch.llm.kneser_ney import fit_sequence_model, text_scores
 from casewatch.llm.language import fit_language_model, language_of
 from casewatch.llm.near_duplicates import near_duplicate_groups
 from casewatch.llm.pieces import decoded_text, fit_encoder, piece_ids, read_vocabulary
@@ -109,7 +109,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of each document; fold 1 of 5 is held out from counting."""
     docs = _table(spark, tables_dir, "documents")
-    model = fit_pair_model(docs.filter(_fold(5) != 1))
+    model = fit_sequence_model(docs.filter(_fold(5) != 1))
     scored = docs.select("doc_id", (_fold(5) == 1).alias("held_out"), text_scores(F.col("text"), model).alias("found"))
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", tokens, "found.base_score", "found.score")
