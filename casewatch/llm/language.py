@@ -131,6 +131,11 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", text_col: str =
     return LanguageModel(table["text"], table["lang"].to_pylist())
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return text.isNotNull() & text.rlike(r"\p{L}")
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang`` and ``score`` for a text column.
 
@@ -145,7 +150,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         languages, scores = model.predict(texts)
         return pa.StructArray.from_arrays([pa.array(model.names).take(pa.array(languages)), pa.array(scores)], names=["lang", "score"])
 
-    known = text.isNotNull() & text.rlike(r"\p{L}")
+    known = has_letters(text)
     found = predict(text.cast("string"))
     return F.struct(
         F.when(known, found["lang"]).otherwise(UNDETERMINED).alias("lang"),

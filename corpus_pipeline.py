@@ -1,5 +1,5 @@
-"""Prepare a corpus for training: keep documents in a known language, drop copies, near
-copies and leaked benchmark passages, and encode what is left.
+"""Prepare a corpus for training: drop texts without letters, copies, near copies
+and leaked benchmark passages, and encode what is left.
 
     from corpus_pipeline import run
     run(spark, "/data/tables").write.parquet("/data/encoded")
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casewatch.llm.decontamination import benchmark_hits
 from casewatch.llm.exact_duplicates import exact_duplicates
-from casewatch.llm.language import UNDETERMINED, fit_language_model, language_of
+from casewatch.llm.language import UNDETERMINED, fit_language_model, has_letters, language_of
 from casewatch.llm.near_duplicates import near_duplicate_groups
 from casewatch.llm.queries import encode_documents
 from casewatch.llm.storage import stored
@@ -30,9 +30,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if small else ids, docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter, of which no language can be told."""
+def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without any letter, of which no language can be told.
+
+    If no document is labelled with its language, the letters alone decide.
+    """
     model = fit_language_model(docs)
+    if not model.names:
+        return docs.filter(has_letters(F.col("text")))
     return docs.filter(language_of(F.col("text"), model)["lang"] != UNDETERMINED)
 
 
@@ -59,7 +64,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", drop_undetermined),
     ("exact duplicates", drop_copies),
     ("near duplicates", drop_near_copies),
     ("benchmark passages", drop_benchmark_leaks),
