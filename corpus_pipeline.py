@@ -10,7 +10,7 @@ before it kept.  All but the last return the columns of ``docs``, with the value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm.decontamination import benchmark_hits
@@ -20,14 +20,26 @@ from casewatch.llm.near_duplicates import near_duplicate_groups
 from casewatch.llm.queries import encode_documents
 from casewatch.llm.storage import stored
 
-BROADCAST_IDS = 500_000  # up to so many dropped ids go to every task; more are joined by a shuffle
+BROADCAST_IDS = 500_000  # up to so many ids go to every task; more are joined by a shuffle
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``dropped``; a null id equals a null id."""
-    ids = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-ids")
-    small = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if small else ids, docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+def _digest() -> Column:
+    """Tells texts apart whose rows share an id; null counts as the empty text."""
+    return F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """The texts under a ``row_id`` of doc_id and digest, which sorts by doc_id, nulls last."""
+    missing = F.when(F.col("doc_id").isNull(), 1).when(F.col("doc_id").isNotNull(), 0)
+    return docs.select(F.struct(missing.alias("missing"), "doc_id", _digest().alias("digest")).alias("row_id"), "text")
+
+
+def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join to rows of doc_id and digest; a null id equals a null id."""
+    rows = stored(rows.select(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest")).distinct(), "decided-rows")
+    small = rows.count() <= BROADCAST_IDS
+    same = docs["doc_id"].eqNullSafe(rows["of_id"]) & (_digest() == rows["of_digest"])
+    return docs.join(F.broadcast(rows) if small else rows, same, how)
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,19 +55,21 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest doc_id."""
-    return _without(docs, exact_duplicates(docs).filter(~F.col("kept")))
+    copies = exact_duplicates(docs).filter(~F.col("kept"))
+    return _matching(docs, copies.select("doc_id", F.col("text_sha256").alias("digest")), "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts, the one with the smallest doc_id."""
-    groups = near_duplicate_groups(docs)
-    return _without(docs, groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = near_duplicate_groups(_identified(docs), "row_id")
+    return _matching(docs, groups.filter("doc_id != component_id").select("doc_id.*"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
     items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _without(docs, benchmark_hits(docs, items).filter("contaminated"))
+    hits = benchmark_hits(_identified(docs), items, "row_id")
+    return _matching(docs, hits.filter("contaminated").select("doc_id.*"), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
