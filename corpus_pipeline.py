@@ -42,6 +42,17 @@ def _matching(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(rows) if small else rows, same, how)
 
 
+def _one_each(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row of each document that is ``kept``; decisions have doc_id, digest and kept."""
+    rows = stored(decisions.groupBy("doc_id", "digest").agg(F.first("kept").alias("kept"), F.count("*").alias("n")).filter("not kept or n > 1"), "decisions")
+    single = _matching(docs, rows, "left_anti")
+    repeated = rows.filter("kept")
+    if repeated.isEmpty():
+        return single
+    again = _matching(docs, repeated, "left_semi").withColumn("_digest", _digest())
+    return single.unionByName(again.dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+
+
 def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, of which no language can be told.
 
@@ -55,14 +66,13 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest doc_id."""
-    copies = exact_duplicates(docs).filter(~F.col("kept"))
-    return _matching(docs, copies.select("doc_id", F.col("text_sha256").alias("digest")), "left_anti")
+    return _one_each(docs, exact_duplicates(docs).select("doc_id", F.col("text_sha256").alias("digest"), "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of similar texts, the one with the smallest doc_id."""
     groups = near_duplicate_groups(_identified(docs), "row_id")
-    return _matching(docs, groups.filter("doc_id != component_id").select("doc_id.*"), "left_anti")
+    return _one_each(docs, groups.select("doc_id.doc_id", "doc_id.digest", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

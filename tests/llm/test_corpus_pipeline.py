@@ -32,3 +32,12 @@ def test_rows_that_share_an_id_are_judged_apart(spark, tmp_path):
     spark.createDataFrame([(1, "leaked words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     leaks = make([(None, "some leaked words"), (None, "b"), (2, "leaked words"), (2, "c")])
     assert rows_of(drop_benchmark_leaks(spark, leaks, str(tmp_path))) == [(2, "c"), (None, "b")]
+
+
+@pytest.mark.parametrize("stage", [drop_copies, drop_near_copies])
+def test_one_row_stays_of_repeated_rows(spark, stage):
+    """A table that was loaded twice, with one more row."""
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, long), (2, "b"), (None, "c"), (None, None)] * 2 + [(5, "d")]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert rows_of(kept) == sorted(set(rows), key=str)
