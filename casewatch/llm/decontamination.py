@@ -88,8 +88,9 @@ def benchmark_hits(
     hit = inside.select("doc_id", "text_key", positions).distinct().groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit"))
     of_items = inside.select("doc_id", "text_key", "window").distinct().join(windows, "window")
     of_items = of_items.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    found = hit.join(of_items, ["text_key", "doc_id"])
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "n_hit", "item_ids")
+    hit = hit.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key"), "n_hit")
+    found = hit.join(of_items, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id")))
+    found = found.select("found_id", "found_key", "n_hit", "item_ids")
     counted = texts.select("doc_id", "text_key", n_words.cast("long").alias("n_words"))
     same = (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))
     return counted.join(found, same, "left").select(
