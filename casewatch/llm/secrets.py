@@ -72,7 +72,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``repositories`` and ``owners`` that hold its value, and ``live``: whether fewer than
     COPIED_OWNERS owners do.  The repository defaults to the document and the owner to the
     repository; a null one counts as one more.  Strings of kind ``opaque`` match no known
-    format, so they are listed only if a single owner holds them.  Null is an empty text.
+    format, so they are listed only if they are live.  Null is an empty text.
     """
     spans = F.arrow_udf(_spans_of, "array<struct<kind:int,start:long,end:long,value:long>>")
     repository = F.col(id_col) if repository is None else repository
@@ -85,7 +85,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spread = each.groupBy("value").agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
     span = F.struct("start", F.col("kind").alias("order"), "end", name.alias("kind"), "repositories", "owners", (F.col("owners") < COPIED_OWNERS).alias("live"))
-    judged = each.join(spread, "value").filter((F.col("kind") < KINDS.index("opaque")) | (F.col("owners") == 1))
+    judged = each.join(spread, "value").filter((F.col("kind") < KINDS.index("opaque")) | (F.col("owners") < COPIED_OWNERS))
     judged = judged.groupBy(*row).agg(F.sort_array(F.collect_list(span)).alias("spans")).select(*(F.col(c).alias(f"of_{c}") for c in row), "spans")
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in row]
     spans = F.transform("spans", lambda x: x.dropFields("order"))
