@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewatch.llm.collocations import collocations
 from casewatch.llm.decontamination import benchmark_hits
 from casewatch.llm.exact_duplicates import exact_duplicates
 from casewatch.llm.kneser_ney import fit_sequence_model, text_scores
@@ -126,3 +127,8 @@ def encode_documents(docs: DataFrame) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`encode_documents` over the documents table."""
     return encode_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language in the documents table."""
+    return collocations(_table(spark, tables_dir, "documents"))

@@ -78,8 +78,8 @@ class Words:
         return np.repeat(np.arange(len(self.limits) - 1), np.diff(self.limits))
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Chunk]:
-    """The column's whole texts, null as empty, as chunks of bytes."""
+def text_chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """The column's whole texts, null as empty, as chunks of about ``size`` bytes."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
@@ -93,7 +93,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[Chunk]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     first = 0
     while first < n:
-        last = int(np.searchsorted(limits, limits[first] + CHUNK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(limits, limits[first] + size, side="right")) - 1
         last = min(n, max(last, first + 1))
         low, high = limits[first], limits[last]
         yield Chunk(first, last, data[low:high], limits[first : last + 1] - low)
