@@ -24,7 +24,7 @@ from casewatch.functions import (
     normalize_sex,
     parse_case_date,
 )
-from casewatch.operators import cleaning, messages, reports, surveillance
+from casewatch.operators import cleaning, messages, outbreaks, places, reports, surveillance
 from casewatch.plans import streams
 from casewatch.sources import case_files, topic
 from casewatch.streaming import counts, sinks
@@ -273,6 +273,36 @@ def full_case_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveillance.full_case_history(clean_case_table(spark, tables_dir), clean_case_messages(spark, tables_dir))
 
 
+def active_cases_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people are ill on each day in each department."""
+    return outbreaks.active_cases_by_day(clean_case_table(spark, tables_dir))
+
+
+def delay_adjusted_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimates of the cases not reported yet, as of the end of each month."""
+    return outbreaks.delay_adjusted_curve(clean_case_table(spark, tables_dir))
+
+
+def match_place_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of department and municipality names with its usual form."""
+    return places.match_place_names(clean_case_table(spark, tables_dir))
+
+
+def recovery_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shares still ill and dead by days since the first symptoms, per age band."""
+    return outbreaks.recovery_curve(clean_case_table(spark, tables_dir))
+
+
+def unusual_case_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a department reports clearly more cases than before."""
+    return outbreaks.unusual_case_days(clean_case_table(spark, tables_dir))
+
+
+def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each case infects, per department and day."""
+    return outbreaks.reproduction_number(clean_case_table(spark, tables_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 
