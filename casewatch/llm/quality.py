@@ -19,19 +19,25 @@ SAMPLE_ROWS = 6000  # labelled texts that a model is fitted on, at most about th
 BUCKETS = 1 << 16
 DIMENSIONS = 10
 EPOCHS = 4
+_TEXT_START = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _features(chunk: Chunk) -> list[tuple[np.ndarray, np.ndarray]]:
     """Hash buckets of words, word pairs and four-byte sequences, each with row ranges.
 
     The hashes of a pair cancel out if its words are equal, so all repetition shares one
-    bucket, whatever word repeats.  A row's first word pairs with the word before it, or
-    with itself.
+    bucket, whatever word repeats.  Nothing crosses from one text into the next: a text's
+    first word pairs with a fixed mark, and its last byte sequences end in zeros.
     """
     words = split_words(chunk, fold=False)
     before = np.concatenate([words.hashes[:1], words.hashes[:-1]])
-    data = np.concatenate([chunk.data, np.zeros(3, np.uint8)]).astype(np.uint32)
-    grams = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16) | data[3:] << np.uint32(24)
+    before[words.limits[:-1][np.diff(words.limits) > 0]] = _TEXT_START
+    grams = chunk.data.astype(np.uint32)
+    for k in range(1, 4):
+        later = np.concatenate([chunk.data[k:], np.zeros(k, np.uint8)])[: len(grams)].astype(np.uint32)
+        beyond = (chunk.limits[1:, None] - np.arange(1, k + 1)).ravel()
+        later[beyond[beyond >= 0]] = 0
+        grams |= later << np.uint32(8 * k)
     half, quarter = np.uint32(BUCKETS // 2), np.uint64(BUCKETS // 4)
     pairs = (words.hashes ^ before) % quarter + quarter
     grams = (grams * np.uint32(0x9E3779B1) >> np.uint32(16)) % half + half
