@@ -33,7 +33,8 @@ from casewatch.llm.text_bytes import Chunk, hash_spans, text_chunks
 from casewatch.workspace import run_dir
 
 _SPACE = "▁"  # stands for a space in the vocabulary
-_FLUSH_BYTES = 8 << 20
+_CHUNK_BYTES = 1 << 20
+_UNITS_PER_TASK = 50_000  # distinct units whose lattices one task builds
 _FOLD_LENGTH = 48  # longer units would make the fold's repeated scans costly
 
 
@@ -91,21 +92,14 @@ def distinct_units(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     neighbours = vocabulary.neighbours
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, str] = {}
-        size = 0
         for batch in batches:
-            for chunk in text_chunks(batch.column(0)):
+            for chunk in text_chunks(batch.column(0), _CHUNK_BYTES):
                 spaced, starts, ends, _ = _units(chunk, neighbours)
-                hashes, firsts = np.unique(hash_spans(spaced.data, starts, ends, fold=False), return_index=True)
-                data = spaced.data.tobytes()
-                for h, a, b in zip(hashes.tolist(), starts[firsts].tolist(), ends[firsts].tolist()):
-                    if h not in seen:
-                        seen[h] = data[a:b].decode()
-                        size += b - a
-                if size > _FLUSH_BYTES:
-                    yield pa.record_batch([pa.array(seen.values(), pa.string())], names=["unit"])
-                    seen, size = {}, 0
-        yield pa.record_batch([pa.array(seen.values(), pa.string())], names=["unit"])
+                _, firsts = np.unique(hash_spans(spaced.data, starts, ends, fold=False), return_index=True)
+                # the units cover the bytes without gaps, so their starts are the offsets of an array
+                offsets = np.append(starts, len(spaced.data)).astype(np.int64)
+                every = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(spaced.data)])
+                yield pa.record_batch([every.take(pa.array(firsts)).cast(pa.string())], names=["unit"])
 
     return texts.select("text").mapInArrow(find, "unit string").distinct()
 
@@ -190,6 +184,8 @@ def fit_encoder(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
     bits = max(4, min(14, (task_count(docs) - 1).bit_length()))
     folder = run_dir(docs.sparkSession, "encoded-units")
     units = stored(distinct_units(docs.select(_plain(F.col(text_col)).alias("text")), vocabulary), "distinct-units")
+    # dealt by unit once, for the lattices as well as for the join of their results
+    units = units.repartition(max(task_count(docs), -(-units.count() // _UNITS_PER_TASK)), "unit")
     encoded = units.join(encode_units(units, vocabulary), "unit", "left")
     ids, byte_ids = vocabulary.ids, vocabulary.byte_ids
 
