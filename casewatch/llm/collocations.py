@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from casewatch.llm.storage import stored
 from casewatch.llm.text_bytes import fold_case, hash_spans, mix, text_chunks
 
-CHUNK_BYTES = 8 << 20  # texts that one automaton is built from at a time
+CHUNK_BYTES = 2 << 20  # texts that one automaton is built from at a time
 RANGE_BYTES = 8 << 20  # about so much text falls to each prefix range
 
+_END = 0xFF  # follows each word in an automaton; no UTF-8 text has this byte
 _PREFIX = 3  # labels that decide the range: the language and two words
-_FIELDS = ("labels", "shapes", "weights", "words", "word_sizes")
+_FIELDS = ("low_labels", "high_labels", "shapes", "weights", "large_weights", "words")
 _AUTOMATON = ", ".join(f"{name} binary" for name in _FIELDS)
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[list(b".,;:!?\n\v\f\r")] = True
@@ -56,7 +57,7 @@ def _alphabet(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct strings in byte order, and the number of each given string among them."""
     coded = strings.dictionary_encode()
     order = pc.array_sort_indices(coded.dictionary).to_numpy()
-    rank = np.empty(len(order), np.int64)
+    rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order))
     return coded.dictionary.take(pa.array(order)), rank[coded.indices.to_numpy()]
 
@@ -65,10 +66,13 @@ def _keys(paths: np.ndarray, labels: int) -> np.ndarray:
     """One number for each path, in the order of the paths; equal only for equal paths."""
     keys, size = np.zeros(len(paths), np.int64), 1
     for column in paths.T:
-        if size * (labels + 1) >= 1 << 62:
+        used = np.zeros(labels + 1, bool)
+        used[column] = True  # the last place stands for no label, which comes first
+        rank = np.append(np.cumsum(used[:-1]), 0)
+        if size * (int(rank.max()) + 1) >= 1 << 62:
             distinct, keys = np.unique(keys, return_inverse=True)
             size = len(distinct)
-        keys, size = keys * (labels + 1) + column + 1, size * (labels + 1)
+        keys, size = keys * (rank.max() + 1) + rank[column], size * (int(rank.max()) + 1)
     return keys
 
 
@@ -92,19 +96,20 @@ def _ranges(words: pa.Array, paths: np.ndarray, ranges: int) -> np.ndarray:
 
 def _pack(words: pa.Array, paths: np.ndarray, weights: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """One automaton for each target: the targets, and the byte columns."""
-    order = np.argsort(target, kind="stable")
+    order = np.argsort(target.astype(np.min_scalar_type(target.max(initial=0))), kind="stable")
     target, paths, weights = target[order], paths[order], weights[order]
     firsts = np.flatnonzero(np.concatenate(([True], np.diff(target) != 0))) if len(target) else order
     row = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(target))))
-    lengths = (paths >= 0).sum(axis=1)
-    shared = np.zeros(len(paths), np.int64)
-    shared[1:] = np.cumprod(paths[1:] == paths[:-1], axis=1).sum(axis=1)
+    lengths = (paths >= 0).sum(axis=1, dtype=np.uint8)
+    shared = np.zeros(len(paths), np.uint8)
+    shared[1:] = np.cumprod(paths[1:] == paths[:-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.uint8)
     shared[firsts] = 0
-    places = np.arange(paths.shape[1])
+    places = np.arange(paths.shape[1], dtype=np.uint8)
     new = (places >= shared[:, None]) & (places < lengths[:, None])
     used, labels = np.unique(np.repeat(row, new.sum(axis=1)) * len(words) + paths[new], return_inverse=True)
     word_row, used = used // max(len(words), 1), used % max(len(words), 1)
-    data, ends = _content(words.take(pa.array(used)))
+    ended = pc.binary_join_element_wise(words, pa.scalar(bytes([_END]), pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+    data, ends = _content(ended.take(pa.array(used)))
     word_firsts = np.searchsorted(word_row, np.arange(len(firsts) + 1))
     label_firsts = np.concatenate(([0], np.cumsum(new.sum(axis=1))))[np.append(firsts, len(target))]
     labels = labels - np.repeat(word_firsts[:-1], np.diff(label_firsts))
@@ -113,12 +118,14 @@ def _pack(words: pa.Array, paths: np.ndarray, weights: np.ndarray, target: np.nd
         return _strings(np.ascontiguousarray(values).view(np.uint8), np.diff(starts) * values.itemsize).cast(pa.binary())
 
     entry_firsts = np.append(firsts, len(target))
+    large = weights >= 255  # most weights fit one byte, and most labels two
     columns = [
-        column(labels.astype(np.int32), label_firsts),
-        column((shared * 16 + lengths).astype(np.uint8), entry_firsts),
-        column(weights.astype(np.int64), entry_firsts),
+        column((labels & 0xFFFF).astype(np.uint16), label_firsts),
+        column((labels >> 16).astype(np.uint16), label_firsts),
+        column(shared << 4 | lengths, entry_firsts),
+        column(np.minimum(weights, 255).astype(np.uint8), entry_firsts),
+        column(weights[large].astype(np.int64), np.concatenate(([0], np.cumsum(large)))[entry_firsts]),
         column(data, ends[word_firsts]),
-        column(np.diff(ends).astype(np.int32), word_firsts),
     ]
     return target[firsts], columns
 
@@ -127,21 +134,24 @@ def _unpack(table: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarr
     """All automata over one alphabet: the words, and each path, weight and row number."""
     whole = {name: _content(table[name].combine_chunks()) for name in _FIELDS}
     read = lambda name, kind: np.ascontiguousarray(whole[name][0]).view(kind)
-    words, codes = _alphabet(_strings(whole["words"][0], read("word_sizes", np.int32)))
-    word_firsts = whole["word_sizes"][1][:-1] // 4
-    label_counts, entry_counts = np.diff(whole["labels"][1]) // 4, np.diff(whole["shapes"][1])
-    labels = codes[read("labels", np.int32) + np.repeat(word_firsts, label_counts)] if len(codes) else np.zeros(0, np.int64)
-    shared, lengths = np.divmod(read("shapes", np.uint8).astype(np.int64), 16)
+    letters = whole["words"][0] != _END
+    word_ends = np.flatnonzero(~letters)
+    words, codes = _alphabet(_strings(whole["words"][0][letters], np.diff(word_ends, prepend=-1) - 1))
+    labels = read("low_labels", np.uint16) + (read("high_labels", np.uint16).astype(np.int32) << 16)
+    labels += np.repeat(np.searchsorted(word_ends, whole["words"][1][:-1]).astype(np.int32), np.diff(whole["low_labels"][1]) // 2)
+    weights = read("weights", np.uint8).astype(np.int64)
+    weights[weights == 255] = read("large_weights", np.int64)
+    shapes = read("shapes", np.uint8)
+    shared, lengths = shapes >> 4, shapes & 15
     width = int(lengths.max(initial=1))
-    paths = np.full((len(lengths), width), -1, np.int64)
-    places = np.arange(width)
-    new = (places >= shared[:, None]) & (places < lengths[:, None])
-    paths[new] = labels
-    entries = np.arange(len(lengths))
+    paths = np.full((len(lengths), width), -1, np.int32)
+    places = np.arange(width, dtype=np.uint8)
+    paths[(places >= shared[:, None]) & (places < lengths[:, None])] = codes[labels]
+    entries = np.arange(len(lengths), dtype=np.int32)
     for place in places:  # a shared label is that of the last path that brought one
-        last = np.maximum.accumulate(np.where(shared <= place, entries, 0))
-        paths[:, place] = np.where(place < lengths, paths[last, place], -1)
-    return words, paths, read("weights", np.int64), np.repeat(np.arange(len(table)), entry_counts)
+        last = np.maximum.accumulate(np.where(shared <= place, entries, np.int32(0)))
+        paths[:, place] = np.where(place < lengths, paths[last, place], np.int32(-1))
+    return words, paths, weights, np.repeat(np.arange(len(table)), np.diff(whole["shapes"][1]))
 
 
 def _wider(paths: np.ndarray, width: int) -> np.ndarray:
@@ -187,19 +197,35 @@ def _phrases(data: np.ndarray, limits: np.ndarray, langs: pa.Array, longest: int
     words, codes = _alphabet(pa.concat_arrays([_strings(data[inside], sizes), langs.cast(pa.large_binary())]))
     codes, lang_codes = codes[: len(starts)], codes[len(starts) :]
 
-    found, counts = [], []
-    paths, state, at = np.arange(len(words))[:, None], lang_codes[row], np.arange(len(starts))
-    used, weights = np.unique(state, return_counts=True)
-    found.append(paths[used]), counts.append(weights)
+    # level by level: each phrase is its first words, by their number in the level above, and a word
+    state, at = lang_codes[row].astype(np.int64), np.arange(len(starts))
+    used, state, weights = np.unique(state, return_inverse=True, return_counts=True)
+    levels = [(np.zeros(len(used), np.int64), used, weights)]
     for n in range(longest):
         at = at[at + n < len(starts)]
         at = at[piece[at + n] == piece[at]]
         keys, following, weights = np.unique(state[at] * len(words) + codes[at + n], return_inverse=True, return_counts=True)
-        paths = np.column_stack([paths[keys // len(words)], keys % len(words)]) if len(keys) else np.zeros((0, n + 2), np.int64)
-        state = np.zeros(len(starts), np.int64)
+        levels.append((keys // max(len(words), 1), keys % max(len(words), 1), weights))
         state[at] = following
-        found.append(paths), counts.append(weights)
-    return words, np.concatenate([_wider(p, longest + 1) for p in found]), np.concatenate(counts)
+    return words, *_in_order(levels)
+
+
+def _in_order(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Paths and weights with each path right after the one that it continues."""
+    sizes = [np.ones(len(labels), np.int64) for _, labels, _ in levels]  # a path and all that continue it
+    for n in range(len(levels) - 1, 0, -1):
+        sizes[n - 1] += np.bincount(levels[n][0], sizes[n], len(sizes[n - 1])).astype(np.int64)
+    paths = np.full((sum(map(len, sizes)), len(levels)), -1, np.int32)
+    weights = np.zeros(len(paths), np.int64)
+    places, above = np.zeros(1, np.int64) - 1, np.zeros((1, 0), np.int32)
+    for (parents, labels, own), size in zip(levels, sizes):
+        before = np.cumsum(size) - size
+        first = np.searchsorted(parents, np.arange(len(places)))  # each parent's first continuation
+        places = places[parents] + 1 + before - before[np.minimum(first, len(before) - 1)][parents] if len(before) else before
+        above = np.column_stack([above[parents], labels.astype(np.int32)])
+        paths[places, : above.shape[1]] = above
+        weights[places] = own
+    return paths, weights
 
 
 def _build(ranges: int, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
