@@ -14,6 +14,14 @@ from casewatch.operators.cleaning import (
     with_report_month,
 )
 from casewatch.operators.messages import decode_cases, encode_cases, payload_text, topic_records
+from casewatch.operators.outbreaks import (
+    active_cases_by_day,
+    delay_adjusted_curve,
+    recovery_curve,
+    reproduction_number,
+    unusual_case_days,
+)
+from casewatch.operators.places import match_place_names, usual_forms
 from casewatch.operators.reports import (
     case_reports,
     cases_by_contagion,
@@ -35,6 +43,7 @@ from casewatch.operators.reports import (
 )
 
 __all__ = [
+    "active_cases_by_day",
     "case_reports",
     "cases_by_contagion",
     "cases_by_dept",
@@ -49,9 +58,11 @@ __all__ = [
     "complete_case",
     "count_by",
     "decode_cases",
+    "delay_adjusted_curve",
     "drop_incomplete",
     "encode_cases",
     "keep_complete_raw_cases",
+    "match_place_names",
     "mean_age",
     "normalize_categories",
     "order_by_count",
@@ -60,11 +71,15 @@ __all__ = [
     "payload_text",
     "prepare_cases",
     "preview",
+    "recovery_curve",
     "rename_case_columns",
     "report_from_suite",
+    "reproduction_number",
     "top_groups",
     "topic_records",
     "total_cases",
+    "unusual_case_days",
+    "usual_forms",
     "with_age_in_years",
     "with_report_month",
 ]
