@@ -2,8 +2,9 @@
 
 A model of order n predicts each word from the n - 1 words before it.
 
-Counting.  Tasks count the n-word sequences of their texts and send the sums, packed as byte
-arrays, to buckets.  The words between a sequence's first and last choose its bucket, so
+Counting.  Words are numbered first, frequent ones low, so that sequences of them compress well.
+Tasks count the n-word sequences of their texts and send the sums, packed as byte arrays, to
+buckets.  The words between a sequence's first and last choose its bucket, so
 that most of what differs in only one of the two meets there; sequences around frequent
 words are spread over a grid by their first and last word as well.  Each bucket adds up its
 sequences, stores them as a sorted hash array, and reports how many kinds of words stand
@@ -33,12 +34,13 @@ _FLUSH_TOKENS = 2_000_000
 _SCORE_TOKENS = 500_000
 _FREQUENT_SHARE = 1000  # a word is frequent from this fraction of all tokens on, so few are
 _ID_BITS = 48
-_END, _START = np.uint64(1), np.uint64(2)  # ids that stand for the limits of a text
+_END, _START = np.uint64(1), np.uint64(2)  # ids, and numbers, that stand for the limits of a text
 _PACKED = "bucket int, keys binary, others binary, counts binary"
 # per sequence: its count (for a shorter one, the kinds of words before it), then over what
 # follows it: the sum of counts, and the kinds of words seen once, twice, more
 _COLUMNS = 5
 _WORD_COLUMNS = 1 + _COLUMNS  # a word has its number of occurrences before these
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 def _tokens(texts: pa.Array, size: int, starts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,13 +84,13 @@ def _gram_keys(grams: list[np.ndarray]) -> np.ndarray:
 
 
 def _gram_buckets(grams: list[np.ndarray], frequent: np.ndarray, bits: int) -> np.ndarray:
-    top = lambda words, n: words >> np.uint64(_ID_BITS - n)
     if len(grams) == 1:
-        return top(grams[0], bits).astype(np.int32)
+        return np.where(grams[0] > _START, grams[0] & np.uint64((1 << bits) - 1), np.uint64(0)).astype(np.int32)
+    top = lambda words, n: mix(words * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - n)
     low = bits - bits // 2
     buckets = top(grams[0], bits // 2) << np.uint64(low) | top(grams[-1], low)
     if len(grams) > 2:
-        between = mix(_gram_keys(grams[1:-1])) >> np.uint64(64 - bits)
+        between = top(_gram_keys(grams[1:-1]), bits)
         spread = np.all([locate(words, frequent)[1] for words in grams[1:-1]], axis=0)
         buckets = np.where(spread, buckets ^ between, between)
     return buckets.astype(np.int32)
@@ -117,17 +119,25 @@ def _distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return columns[at], place.astype(np.min_scalar_type(len(at)))
 
 
+def _pressed(data: bytes) -> bytes:
+    return np.uint64(len(data)).tobytes() + _ZSTD.compress(data, asbytes=True)
+
+
+def _unpressed(data: pa.Buffer) -> memoryview:
+    return memoryview(_ZSTD.decompress(data.slice(8), int.from_bytes(data.slice(0, 8), "little")))
+
+
 def _narrow(columns: np.ndarray) -> bytes:
     """Sums as bytes: the number of columns, their item sizes, the distinct rows, and the places."""
     rows, place = _distinct(columns)
     parts = [column.astype(_smallest(column)) for column in rows.T]
     head = bytes([len(parts), *(x.itemsize for x in parts)]) + np.uint32(len(rows)).tobytes()
-    return head + b"".join(x.tobytes() for x in (*parts, place))
+    return _pressed(head + b"".join(x.tobytes() for x in (*parts, place)))
 
 
 def _widened(counts: pa.BinaryScalar) -> np.ndarray:
     """The sums that :func:`_narrow` packed."""
-    data = memoryview(counts.as_buffer())
+    data = _unpressed(counts.as_buffer())
     at = 1 + data[0]
     sizes = list(data[1:at])
     rows = np.empty((int.from_bytes(data[at : at + 4], "little"), len(sizes)), np.int64)
@@ -139,27 +149,29 @@ def _widened(counts: pa.BinaryScalar) -> np.ndarray:
 
 
 def _packed_ids(grams: list[np.ndarray]) -> bytes:
-    """Single words as they are; longer sequences as places in a list of their distinct words."""
-    if len(grams) == 1:
-        return grams[0].tobytes()
-    words, place = np.unique(np.concatenate(grams), return_inverse=True)
-    low, high = words.astype(np.uint32), (words >> np.uint64(32)).astype(np.uint16)
-    return b"".join(x.tobytes() for x in (np.uint32(len(words)), low, high, place.astype(np.min_scalar_type(len(words)))))
+    """The words of each place, lowest bytes first; high bytes differ little and compress well."""
+    words = np.stack(grams)
+    width = max(1, (int(words.max(initial=0)).bit_length() + 7) // 8)
+    planes = words.view(np.uint8).reshape(len(grams), -1, 8)[:, :, :width].transpose(0, 2, 1)
+    return _pressed(bytes([width]) + planes.tobytes())
 
 
 def _unpacked_ids(keys: pa.BinaryScalar, size: int) -> list[np.ndarray]:
     data = keys.as_buffer()
-    if size == 1 or not data.size:
-        return [np.frombuffer(data, np.uint64)] * size
-    n = int(np.frombuffer(data, np.uint32, 1)[0])
-    words = np.frombuffer(data, np.uint32, n, 4).astype(np.uint64) | np.frombuffer(data, np.uint16, n, 4 + 4 * n).astype(np.uint64) << np.uint64(32)
-    return np.split(words[np.frombuffer(data, np.min_scalar_type(n), offset=4 + 6 * n)], size)
+    if not data.size:
+        return [np.zeros(0, np.uint64)] * size
+    data = _unpressed(data)
+    width = data[0]
+    planes = np.frombuffer(data[1:], np.uint8)
+    words = np.zeros((size, len(planes) // (size * width), 8), np.uint8)
+    words[:, :, :width] = planes.reshape(size, width, -1).transpose(0, 2, 1)
+    return list(words.view(np.uint64)[:, :, 0])
 
 
 def _rows(grams: list[np.ndarray], columns: np.ndarray, frequent: np.ndarray, bits: int) -> list[tuple]:
     """Packed rows of sums, one for each bucket."""
     buckets = _gram_buckets(grams, frequent, bits)
-    order = np.lexsort((*(grams[:-1] or grams), buckets))  # equal words side by side compress well
+    order = np.lexsort((grams[-1], *grams[:-1], buckets))  # equal words side by side compress well
     grams, columns = [words[order] for words in grams], columns[order]
     return [(b, _packed_ids([words[at] for words in grams]), b"", _narrow(columns[at])) for b, at in _by_bucket(buckets[order], bits)]
 
@@ -194,16 +206,35 @@ def _count_words(bits: int):
                 words, counts = np.unique(tokens, return_counts=True)
                 columns = np.zeros((len(words), _WORD_COLUMNS), np.int64)
                 columns[:, 0] = counts
-                yield _batch(_rows([words], columns, words[:0], bits))
+                rows = _by_bucket(_id_buckets(words, bits), bits)
+                yield _batch([(b, _packed_ids([words[at]]), b"", _narrow(columns[at])) for b, at in rows])
 
     return count
 
 
-def _count_grams(order: int, bits: int, frequent: np.ndarray):
+def _id_buckets(ids: np.ndarray, bits: int) -> np.ndarray:
+    """The part of the vocabulary that holds each word id; ascending if the ids are."""
+    return (ids >> np.uint64(_ID_BITS - bits)).astype(np.int32)
+
+
+def _numbers(tokens: np.ndarray, bits: int, folder: str) -> np.ndarray:
+    """Each token's number in the vocabulary, 0 for an unknown word."""
+    ids, back = np.unique(tokens, return_inverse=True)
+    numbers = np.zeros(len(ids), np.uint64)
+    for b, part in _by_bucket(_id_buckets(ids, bits), bits):
+        known = _mapped(folder, f"ids-{b}")
+        if known is not None:
+            place, there = locate(ids[part], known)
+            numbers[part][there] = _mapped(folder, f"numbers-{b}")[place[there]]
+    return numbers[back]
+
+
+def _count_grams(order: int, bits: int, frequent: np.ndarray, folder: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, limits in _tokens(batch.column(0), _FLUSH_TOKENS, order - 1):
                 last = _predicted(limits, order - 1)
+                tokens = _numbers(tokens, bits, folder)
                 grams = [tokens[last - k] for k in reversed(range(order))]
                 _, at, counts = np.unique(_gram_keys(grams), return_index=True, return_counts=True)
                 yield _batch(_rows([words[at] for words in grams], counts[:, None], frequent, bits))
@@ -211,9 +242,21 @@ def _count_grams(order: int, bits: int, frequent: np.ndarray):
     return count
 
 
-def _merge_words(table: pa.Table) -> pa.Table:
-    words, columns = _sum_words(table)
-    return pa.Table.from_batches([_batch([(table.column("bucket")[0].as_py(), words.tobytes(), b"", _narrow(columns))])])
+def _merge_words(bits: int, folder: str):
+    """Add up one bucket's words, and number them from the most frequent on."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        ids, columns = _sum_words(table)
+        bucket = table.column("bucket")[0].as_py()
+        numbers = np.empty(len(ids), np.uint64)
+        # the bucket fills the lowest bits, so numbers are unique without a count over all buckets
+        numbers[np.argsort(-columns[:, 0], kind="stable")] = np.arange(1, len(ids) + 1, dtype=np.uint64) << np.uint64(bits) | np.uint64(bucket)
+        numbers = np.where(ids > _START, numbers, ids)
+        write_array(folder, f"ids-{bucket}", ids)
+        write_array(folder, f"numbers-{bucket}", numbers.astype(_smallest(numbers)))
+        return pa.Table.from_batches([_batch([(bucket, _packed_ids([numbers]), b"", _narrow(columns))])])
+
+    return merge
 
 
 def _write_sums(folder: str, name: str, keys: np.ndarray, columns: np.ndarray) -> None:
@@ -299,7 +342,7 @@ def fit_sequence_model(texts: DataFrame, order: int = 3, text_col: str = "text")
     bits = max(4, min(14, (task_count(texts) - 1).bit_length()))
     folder = run_dir(texts.sparkSession, "sequence-model")
     texts = texts.select(F.col(text_col).cast("string").alias("text"))
-    words = texts.mapInArrow(_count_words(bits), _PACKED).groupBy("bucket").applyInArrow(_merge_words, _PACKED)
+    words = texts.mapInArrow(_count_words(bits), _PACKED).groupBy("bucket").applyInArrow(_merge_words(bits, folder), _PACKED)
     words = stored(words, "word-counts")
 
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,7 +350,7 @@ def fit_sequence_model(texts: DataFrame, order: int = 3, text_col: str = "text")
             for keys, columns in zip(batch.column(0), batch.column(1)):
                 counts = _widened(columns)[:, 0]
                 often = np.zeros(len(counts), bool) if total is None else counts * _FREQUENT_SHARE >= total
-                ids = np.frombuffer(keys.as_buffer(), np.int64)[often]
+                ids = _unpacked_ids(keys, 1)[0][often]
                 yield pa.record_batch([pa.array([int(counts.sum())]), pa.array([ids.tolist()], pa.list_(pa.int64()))], names=["total", "ids"])
 
     total = None
@@ -315,7 +358,7 @@ def fit_sequence_model(texts: DataFrame, order: int = 3, text_col: str = "text")
     often = words.select("keys", "counts").mapInArrow(top, "total long, ids array<long>").select(F.explode("ids")).collect()
     frequent = np.array(sorted(row[0] for row in often), np.uint64)  # at most _FREQUENT_SHARE words
 
-    grams = texts.mapInArrow(_count_grams(order, bits, frequent), _PACKED)
+    grams = texts.mapInArrow(_count_grams(order, bits, frequent, folder), _PACKED)
     for size in range(order, 1, -1):
         grams = grams.groupBy("bucket").applyInArrow(_merge_grams(size, order, bits, frequent, folder), _PACKED)
     sums = words.union(grams).groupBy("bucket").applyInArrow(_store_words(folder, order), "sums array<long>")
@@ -361,6 +404,7 @@ def _score(model: SequenceModel, texts: pa.Array) -> list[np.ndarray]:
     results = [[np.zeros(0)] for _ in range(4)]
     for tokens, limits in _tokens(texts, _SCORE_TOKENS, model.order - 1):
         last = _predicted(limits, model.order - 1)  # starts are given, not predicted
+        tokens = _numbers(tokens, model.bits, model.folder)
         columns = _look_up(model, [tokens])
         count, before = columns[last, 0], columns[last, 1]
         base = np.log10((count + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
