@@ -27,7 +27,7 @@ from casewatch.functions import (
 from casewatch.operators import cleaning, messages, outbreaks, places, reports, surveillance
 from casewatch.plans import streams
 from casewatch.sources import case_files, topic
-from casewatch.streaming import counts, sinks
+from casewatch.streaming import counts, late, sinks
 from casewatch.workspace import run_dir
 
 CASE_RECORDS = "case_records"
@@ -453,3 +453,17 @@ def relay_clean_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.await_drained(topic.publish_record_stream(relayed, f"{run}/checkpoint", archive_dir=f"{run}/topics", available_now=True))
     published = spark.read.schema(relayed.schema).parquet(f"{run}/topics")
     return published.select((F.col("topic") == schemas.REJECTED_TOPIC).alias("rejected"), "value")
+
+
+def late_case_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages that windowed counts with a 10-minute watermark leave out."""
+    run = run_dir(spark, "late-messages")
+    sinks.await_drained(late.start_late_messages(topic_stream(spark, tables_dir), f"{run}/checkpoint", f"{run}/split", available_now=True))
+    return late.late_messages(spark, f"{run}/split")
+
+
+def outbreak_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of cases in a municipality without a gap of more than a day."""
+    fields = ("fecha_reporte_web", "departamento_nom", "ciudad_municipio_nom")
+    events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), fields))
+    return _final_snapshot(spark, counts.outbreak_sessions(events), "outbreak-sessions")

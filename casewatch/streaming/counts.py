@@ -21,6 +21,7 @@ WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"
 WATERMARK_DELAY = "10 minutes"
 REDELIVERY_HORIZON = "7 days"
+OUTBREAK_GAP = "24 hours"
 
 
 def with_processing_time(stream: DataFrame, name: str = "processing_timestamp") -> DataFrame:
@@ -95,6 +96,23 @@ def dept_severity_counts(stream: DataFrame, time_col: str = "event_time") -> Dat
     return severity_window_counts(stream, time_col, keys=("departamento_nom", "estado"))
 
 
+def outbreak_sessions(stream: DataFrame, time_col: str = "event_time", gap: str = OUTBREAK_GAP) -> DataFrame:
+    """Runs of cases in a municipality, each at most ``gap`` after the one before.
+
+    A late case may lengthen a run or join two, so no run is ever final: the state keeps all
+    of them and each micro-batch emits the whole table (complete output).  To add up a busy
+    municipality before the shuffle, set
+    ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition``.
+    """
+    places = ["departamento_nom", "ciudad_municipio_nom"]
+    # a session ends before its gap is over, while a case just at the gap still belongs to the run
+    session = F.session_window(F.col(time_col), f"{gap} 1 microsecond")
+    runs = stream.filter(F.col(time_col).isNotNull()).groupBy(session.alias("session"), *places).agg(
+        F.min(time_col).alias("first_case"), F.max(time_col).alias("last_case"), F.count(F.lit(1)).alias("count")
+    )
+    return runs.select(*places, "first_case", "last_case", "count")
+
+
 def without_redeliveries(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Topic records whose payload was not seen within ``horizon`` before.
 
