@@ -71,12 +71,14 @@ class ToxicityModel:
         order = np.concatenate([rng.permutation(len(rows)) for _ in range(EPOCHS)]) if rows else []
         for step, i in enumerate(order):
             ids = rows[i]
-            if len(ids) < max(WIDTHS):
-                continue
             words = vectors[ids].sum(axis=1)
             tops, places = [], []
             for k, f in zip(WIDTHS, filters):
                 n = len(words) - k + 1
+                if n < 1:  # the text is too short for this filter, which answers 0, as in scoring
+                    places.append(np.zeros(FILTERS, np.int64))
+                    tops.append(np.zeros(FILTERS, np.float32))
+                    continue
                 answers = sum(words[j : j + n] @ f[j] for j in range(k))
                 places.append(answers.argmax(axis=0))
                 tops.append(answers[places[-1], np.arange(FILTERS)])
@@ -87,6 +89,8 @@ class ToxicityModel:
             out -= rate * error * pooled
             bias -= rate * error
             for k, f, at, g in zip(WIDTHS, filters, places, back):
+                if len(words) < k:
+                    continue
                 for j in range(k):
                     own = words[at + j]
                     change = rate * (g[:, None] * f[j].T)
