@@ -19,6 +19,7 @@ from casewatch.llm.storage import stored
 
 KINDS = ("assign", "access", "hex", "opaque")  # the last is reported only if live-looking
 COPIED_OWNERS = 3  # held by so many owners, a value is a copied example
+COPIED_REPOSITORIES = 100  # and so is one in so many repositories, even of a single owner
 
 # The first runs on text with A-Z as a-z.  Lengths are checked on whole matches, so a match
 # that is too short still uses up its characters.
@@ -70,7 +71,7 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A span has its kind, start and end (code points, end exclusive), the number of distinct
     ``repositories`` and ``owners`` that hold its value, and ``live``: whether fewer than
-    COPIED_OWNERS owners do.  The repository defaults to the document and the owner to the
+    COPIED_OWNERS owners and COPIED_REPOSITORIES repositories do.  The repository defaults to the document and the owner to the
     repository; a null one counts as one more.  Strings of kind ``opaque`` match no known
     format, so they are listed only if they are live.  Null is an empty text.
     """
@@ -83,9 +84,10 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     row = ["doc_id", "repository", "owner", "content"]  # equal rows share one result
     each = found.filter(F.size("found") > 0).select(*row, F.inline("found")).distinct()
     spread = each.groupBy("value").agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
+    live = (F.col("owners") < COPIED_OWNERS) & (F.col("repositories") < COPIED_REPOSITORIES)
     name = F.element_at(F.array(*map(F.lit, KINDS)), F.col("kind") + 1)
-    span = F.struct("start", F.col("kind").alias("order"), "end", name.alias("kind"), "repositories", "owners", (F.col("owners") < COPIED_OWNERS).alias("live"))
-    judged = each.join(spread, "value").filter((F.col("kind") < KINDS.index("opaque")) | (F.col("owners") < COPIED_OWNERS))
+    span = F.struct("start", F.col("kind").alias("order"), "end", name.alias("kind"), "repositories", "owners", live.alias("live"))
+    judged = each.join(spread, "value").filter((F.col("kind") < KINDS.index("opaque")) | live)
     judged = judged.groupBy(*row).agg(F.sort_array(F.collect_list(span)).alias("spans")).select(*(F.col(c).alias(f"of_{c}") for c in row), "spans")
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in row]
     spans = F.transform("spans", lambda x: x.dropFields("order"))
