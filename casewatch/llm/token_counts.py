@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm.text_bytes import hash_spans, split_words, text_chunks
-from casewatch.workspace import run_dir
+from casewatch.workspace import shared_dir
 
 _REMEMBERED_WORDS = 400_000
 _counters: dict[str, _Counter] = {}
@@ -74,11 +74,12 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
 
     ``tokenizer_path`` names a ``tokenizers`` file that every worker can read, for a
     tokenizer that treats white space as a mere separator.  ``cache_path`` is a Parquet
-    table that is created on first use; without one, this run keeps its own.
+    table that is created on first use; by default, one in the session's shared folder that
+    later runs find again.
     """
     spark = docs.sparkSession
     version = hashlib.sha256(Path(tokenizer_path).read_bytes()).hexdigest()
-    cache_path = cache_path or run_dir(spark, "token-counts")
+    cache_path = cache_path or f"{shared_dir(spark)}/token-counts"
     spark.createDataFrame([], "digest binary, version string, n_tokens long").write.mode("append").parquet(cache_path)
     cache = lambda: spark.read.schema("digest binary, version string, n_tokens long").parquet(cache_path).filter(F.col("version") == version)
 
