@@ -24,10 +24,10 @@ from casewatch.functions import (
     normalize_sex,
     parse_case_date,
 )
-from casewatch.operators import cleaning, messages, outbreaks, places, reports, surveillance
+from casewatch.operators import cleaning, messages, outbreaks, places, reports, summaries, surveillance
 from casewatch.plans import streams
 from casewatch.sources import case_files, topic
-from casewatch.streaming import counts, late, sinks
+from casewatch.streaming import alerts, counts, late, sinks
 from casewatch.workspace import run_dir
 
 CASE_RECORDS = "case_records"
@@ -303,6 +303,13 @@ def reproduction_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outbreaks.reproduction_number(clean_case_table(spark, tables_dir))
 
 
+def period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct case ids and age percentiles per month, year and overall, from stored summaries."""
+    days = f"{run_dir(spark, 'period-summaries')}/days"
+    summaries.day_summaries(clean_case_table(spark, tables_dir)).write.parquet(days)
+    return summaries.period_summaries(spark.read.parquet(days))
+
+
 # Streams ----------------------------------------------------------------------------
 
 
@@ -467,3 +474,11 @@ def outbreak_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fields = ("fecha_reporte_web", "departamento_nom", "ciudad_municipio_nom")
     events = counts.with_event_time(messages.decode_cases(topic_stream(spark, tables_dir), fields))
     return _final_snapshot(spark, counts.outbreak_sessions(events), "outbreak-sessions")
+
+
+def department_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a department's messages clearly exceed its usual number."""
+    run = run_dir(spark, "department-alerts")
+    found = alerts.department_alerts(topic_stream(spark, tables_dir))
+    sinks.await_drained(sinks.write_appends(found, f"{run}/checkpoint", f"{run}/alerts", available_now=True))
+    return spark.read.schema(found.schema).parquet(f"{run}/alerts")

@@ -31,21 +31,24 @@ def made_up_messages(steps):
     return found
 
 
-def write_files(spark, rows, folder, limits):
-    """One file, and so one micro-batch, for each range of the rows."""
+def write_records(spark, records, folder, limits, first_offset=0):
+    """Records of (timestamp, payload): one file, and so one micro-batch, for each range of them."""
     os.makedirs(folder)
+    rows = [(None, bytearray(value.encode()), schemas.CASE_TOPIC, 0, i, arrival, 0) for i, (arrival, value) in enumerate(records, first_offset)]
     for n, (start, end) in enumerate(zip([0, *limits], [*limits, len(rows)])):
-        records = []
-        for i in range(start, end):
-            arrival, event, severity, place = rows[i]
-            when = event and event.isoformat(timespec="milliseconds")
-            value = json.dumps({"fecha_reporte_web": when, "estado": severity, "departamento_nom": "D", "ciudad_municipio_nom": place})
-            records.append((None, bytearray(value.encode()), schemas.CASE_TOPIC, 0, i, arrival, 0))
-        part = f"{folder}-{n}"
-        spark.createDataFrame(records, schemas.TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(part)
+        part = f"{folder}-{n}.parts"
+        spark.createDataFrame(rows[start:end], schemas.TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(part)
         file = next(f for f in os.listdir(part) if f.endswith(".parquet"))
         os.rename(f"{part}/{file}", f"{folder}/{n}.parquet")
         os.utime(f"{folder}/{n}.parquet", (time.time() - 100 + n,) * 2)
+
+
+def write_files(spark, rows, folder, limits):
+    records = []
+    for arrival, event, severity, place in rows:
+        when = event and event.isoformat(timespec="milliseconds")
+        records.append((arrival, json.dumps({"fecha_reporte_web": when, "estado": severity, "departamento_nom": "D", "ciudad_municipio_nom": place})))
+    write_records(spark, records, folder, limits)
     return read_topic_archive(spark, folder, max_files_per_trigger=1)
 
 
