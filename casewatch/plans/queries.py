@@ -24,7 +24,7 @@ from casewatch.functions import (
     normalize_sex,
     parse_case_date,
 )
-from casewatch.operators import cleaning, messages, outbreaks, places, reports, summaries, surveillance
+from casewatch.operators import cleaning, messages, outbreaks, places, reports, risks, summaries, surveillance
 from casewatch.plans import streams
 from casewatch.sources import case_files, topic
 from casewatch.streaming import alerts, counts, late, sinks
@@ -310,6 +310,11 @@ def period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.period_summaries(spark.read.parquet(days))
 
 
+def death_risk_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How age, sex, source of contagion and ethnic group each change the odds of dying."""
+    return risks.death_risk_factors(clean_case_table(spark, tables_dir))
+
+
 # Streams ----------------------------------------------------------------------------
 
 
