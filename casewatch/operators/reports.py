@@ -178,6 +178,11 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
       survivors, so no task ranks an unbounded number of names;
     * a generator turns each kept group into its output rows.
     """
+    return reports_from_groups(report_groups(clean), n)
+
+
+def report_groups(clean: DataFrame) -> DataFrame:
+    """The count and summed age of every group of every report, which later ones can add to."""
     spark = clean.sparkSession
     monthly = with_report_month(clean).select(*_SUITE_COLUMNS, "edad_anios", F.lit(1).alias("weight"))
     seed = spark.range(0, 1, 1, 1).select(
@@ -185,7 +190,7 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
         F.lit(None).cast("double").alias("edad_anios"),
         F.lit(0).alias("weight"),
     )
-    grouped = (
+    return (
         monthly.unionByName(seed)
         .groupingSets([list(g) for g in _SUITE_GROUPS.values()], *_SUITE_COLUMNS)
         .agg(
@@ -194,11 +199,20 @@ def case_reports(clean: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFram
             F.grouping_id().alias("gid"),
         )
     )
+
+
+def merged_groups(groups: DataFrame) -> DataFrame:
+    """Add up the groups of several :func:`report_groups` results."""
+    return groups.groupBy(*_SUITE_COLUMNS, "gid").agg(F.sum("n").alias("n"), F.sum("age_units").alias("age_units"))
+
+
+def reports_from_groups(groups: DataFrame, n: int = schemas.TOP_DEPARTMENTS) -> DataFrame:
+    """Cut the stacked suite of :func:`case_reports` from its groups."""
     gid = F.col("gid")
     overall, depts, months = (
         _grouping_id(_SUITE_GROUPS[r]) for r in ("overall", "cases_by_dept", "cases_by_month")
     )
-    kept = grouped.filter((F.col("n") > 0) | (gid == overall))
+    kept = groups.filter((F.col("n") > 0) | (gid == overall))
     # Top-n departments in two bounded steps: the best n within each of a fixed number of
     # hash buckets of names, then the best n of those survivors.  The overall top n is
     # always among the survivors, and no task ranks more than one bucket's names or

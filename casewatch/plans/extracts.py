@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from casewatch import schemas
 from casewatch.operators.cleaning import clean_cases
 from casewatch.sources.case_files import CSV_READ_OPTIONS
-from casewatch.streaming.sinks import BATCH_COLUMN, await_drained
+from casewatch.streaming.sinks import BATCH_COLUMN, await_drained, latest_version
 
 EXTRACT = "extracto"  # the file that a current row came from
 _BLOCK = "block"  # where in its file a row's split starts
@@ -71,9 +71,7 @@ def merge_extracts(spark: SparkSession, extracts_dir: str, output_dir: str) -> D
 
 def current_cases(spark: SparkSession, output_dir: str) -> DataFrame:
     """The case table as the last run of :func:`merge_extracts` left it."""
-    versions = spark.read.parquet(f"{output_dir.rstrip('/')}/cases")
-    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    return versions.filter(F.col(BATCH_COLUMN) == F.lit(latest)).drop(BATCH_COLUMN)
+    return latest_version(spark, f"{output_dir.rstrip('/')}/cases")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

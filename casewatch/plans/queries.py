@@ -25,7 +25,7 @@ from casewatch.functions import (
     parse_case_date,
 )
 from casewatch.operators import cleaning, messages, outbreaks, places, reports, risks, summaries, surveillance
-from casewatch.plans import streams
+from casewatch.plans import live_reports, streams
 from casewatch.sources import case_files, topic
 from casewatch.streaming import alerts, counts, late, sinks
 from casewatch.workspace import run_dir
@@ -487,3 +487,17 @@ def department_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = alerts.department_alerts(topic_stream(spark, tables_dir))
     sinks.await_drained(sinks.write_appends(found, f"{run}/checkpoint", f"{run}/alerts", available_now=True))
     return spark.read.schema(found.schema).parquet(f"{run}/alerts")
+
+
+def live_case_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report suite of the historical cases, kept current from the case topic."""
+    run = run_dir(spark, "live-reports")
+    job = live_reports.start_live_reports(
+        clean_case_table(spark, tables_dir),
+        topic_stream(spark, tables_dir),
+        f"{run}/checkpoint",
+        f"{run}/reports",
+        available_now=True,
+    )
+    sinks.await_drained(job)
+    return live_reports.live_reports(spark, f"{run}/reports")

@@ -141,3 +141,10 @@ def latest_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row")
     )
     return latest.select(*keys, *[F.col("row").getField(c).alias(c) for c in values])
+
+
+def latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The last of the whole tables that a job stored at ``path``, one per micro-batch."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    return versions.filter(F.col(BATCH_COLUMN) == F.lit(latest)).drop(BATCH_COLUMN)
