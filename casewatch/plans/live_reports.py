@@ -3,7 +3,8 @@
 What is stored is not only the reports but the counts behind them, for every group.  Each
 micro-batch adds the counts of its own messages and cuts the reports anew, so a department
 outside the historical top list can enter it, and no case is read twice.  Every micro-batch
-leaves a version of its own; all but the last two may be deleted while the job is stopped.
+leaves a version of its own; all but the first and the last two may be deleted while the job
+is stopped.
 """
 
 from __future__ import annotations
